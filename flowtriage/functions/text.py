@@ -57,3 +57,14 @@ def python_float_text(col: Column) -> Column:
             .when(special.isNotNull(), special)
             .when(~s.contains("E"), s)
             .otherwise(F.concat(neg, laid_out)))
+
+
+def format_decimal(x: Column, decimals: int) -> Column:
+    """Fixed-point text with ``decimals`` places and no grouping.
+
+    Rounds the exact binary value half-to-even, as Python's ``round`` and
+    ``format(x, '.2f')`` do; ``round()`` in SQL rounds the shortest decimal
+    text half-up instead and differs on values such as 0.615.
+    """
+    pattern = "0." + "0" * decimals if decimals > 0 else "0"
+    return F.call_function("format_number", x, F.lit(pattern))
