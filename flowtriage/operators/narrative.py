@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from flowtriage.functions.alerts import is_threat
 from flowtriage.functions.text import format_decimal
@@ -115,3 +115,77 @@ def generate_narratives(prompts: DataFrame,
     The result is not deterministic in general: persist it before reuse.
     """
     return prompts.mapInPandas(_narrate_partitions(factory), "id long, narrative string")
+
+
+def attribution_lines(top: Column) -> Column:
+    """Prompt bullet text from an attribution array (numbers printed as Python does)."""
+    from flowtriage.functions.text import python_float_text
+    return F.array_join(F.transform(top, lambda e: F.concat(
+        F.lit("  - "), F.coalesce(e["feature"], F.lit("None")), F.lit(": SHAP value "),
+        F.coalesce(python_float_text(e["shap_value"]), F.lit("None")))), "\n")
+
+
+def detection_slots(prediction: Column, technique_id: Column, tactic: Column,
+                    confidence: Column, top: Column) -> dict[str, Column]:
+    """Prompt slots of a fresh detection."""
+    name = technique_name_for_id(technique_id)
+    return {
+        "attack_type": prediction,
+        "technique": F.when(name.isNull(), F.lit("Unknown")).otherwise(
+            F.concat(name, F.lit(" ("), technique_id, F.lit(")"))),
+        "tactic": F.coalesce(tactic, F.lit("Unknown")),
+        "confidence": format_decimal(confidence, 2),
+        "features_text": attribution_lines(top),
+    }
+
+
+def _narrate_threat_rows(factory: Callable[[], Generator], slot_cols: list[str], flag: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        generate = None
+        for pdf in batches:
+            texts = []
+            for threat, slots in zip(pdf[flag].tolist(), pdf[slot_cols].to_dict("records")):
+                if not threat:
+                    texts.append(None)
+                    continue
+                try:
+                    if generate is None:
+                        generate = factory()
+                    text = generate(slots)
+                    if not text:
+                        raise ValueError("empty narrative")
+                    texts.append(str(text))
+                except Exception as exc:
+                    texts.append(UNAVAILABLE + str(exc))
+            out = pdf.drop(columns=slot_cols + [flag])
+            out["narrative"] = texts
+            yield out
+    return run
+
+
+def narrate_detections(df: DataFrame, factory: Callable[[], Generator] = TemplateNarrator,
+                       min_confidence: float | None = None) -> DataFrame:
+    """Add ``narrative`` to detections: text for threats, null for benign rows.
+
+    The generator is only called for threats (at or above ``min_confidence``
+    when given); every other column passes through unchanged.
+    """
+    slots = detection_slots(F.col("prediction"), F.col("technique_id"), F.col("tactic"),
+                            F.col("confidence"), F.col("top_features"))
+    threat = is_threat(F.col("prediction"))
+    if min_confidence is not None:
+        threat = threat & (F.col("confidence") >= F.lit(min_confidence))
+    prompt = _fill(PROMPT_TEMPLATE, slots)
+    with_slots = df.withColumns({**{f"__slot_{k}": v for k, v in slots.items()},
+                                 "__slot_prompt": prompt,
+                                 "__threat": F.coalesce(threat, F.lit(False))})
+    slot_cols = [f"__slot_{k}" for k in list(slots) + ["prompt"]]
+    schema = T.StructType(df.schema.fields + [T.StructField("narrative", T.StringType())])
+
+    def rename(factory_):
+        def make():
+            gen = factory_()
+            return lambda s: gen({k[len("__slot_"):]: v for k, v in s.items()})
+        return make
+
+    return with_slots.mapInPandas(_narrate_threat_rows(rename(factory), slot_cols, "__threat"), schema)
