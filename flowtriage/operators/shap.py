@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from flowtriage.operators.trees import TreeEnsemble, _is_leaf
+from flowtriage.operators.trees import TreeEnsemble, _is_leaf, _missing
 
 # Cap on the intermediate array (rows x leaves x path length x points).
 MAX_CELLS = 4_000_000
@@ -41,30 +41,39 @@ def leaf_tables(model: TreeEnsemble) -> dict[int, dict]:
     base = np.zeros(model.n_classes)
     for tree_id, tree in model.trees().items():
         cls = owner[tree_id]
-        stack = [(0, {})]
+        stack = [(0, {}, frozenset())]
         while stack:
-            node_id, path = stack.pop()
+            node_id, path, seen = stack.pop()
+            if _missing(node_id) or int(node_id) not in tree or int(node_id) in seen:
+                continue
+            node_id = int(node_id)
             rec = tree[node_id]
             if _is_leaf(rec):
-                value = float(rec["value"])
+                value = 0.0 if _missing(rec["value"]) else float(rec["value"])
                 z_all = float(np.prod([p[0] for p in path.values()])) if path else 1.0
                 base[cls] += value * z_all
                 per_class[cls].append((value, path))
                 continue
             f = int(rec["feature_idx"])
-            thr = float(rec["threshold"])
+            thr = np.nan if _missing(rec["threshold"]) else float(rec["threshold"])
             cover = float(rec["cover"])
-            for child, is_left in ((int(rec["left"]), True), (int(rec["right"]), False)):
+            for child, is_left in ((rec["left"], True), (rec["right"], False)):
+                if _missing(child) or int(child) not in tree:
+                    continue
+                child = int(child)
                 ccover = float(tree[child]["cover"])
                 frac = ccover / cover if cover > 0 else 0.0
                 z, lo, hi = path.get(f, (1.0, -np.inf, np.inf))
-                if is_left:
+                if np.isnan(thr):
+                    # An unknown comparison sends every row right.
+                    lo, hi = (np.inf, -np.inf) if is_left else (lo, hi)
+                elif is_left:
                     hi = min(hi, thr)
                 else:
                     lo = max(lo, thr)
                 new = dict(path)
                 new[f] = (z * frac, lo, hi)
-                stack.append((child, new))
+                stack.append((child, new, seen | {node_id}))
     out = {}
     for cls, leaves in per_class.items():
         depth = max([len(p) for _, p in leaves] + [1])

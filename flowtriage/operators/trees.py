@@ -7,6 +7,11 @@ right`` (rows go left when the value is at most the threshold), for leaves
 A class's margin is the sum over its trees of the leaf reached; the class
 probabilities are the softmax of the margins.
 
+Damaged tables are scored without failing: a leaf without a value counts
+0; a split whose feature or threshold is missing sends rows right (an
+unknown comparison is not "at most"); a missing child, or a path that loops
+back, makes the tree count 0 for that row.
+
 The node table of one model is small and does not grow with the data; it
 is read once on the driver behind a size check.  Small ensembles compile
 to nested ``CASE`` expressions, so scoring stays inside whole-stage code
@@ -83,13 +88,19 @@ class TreeEnsemble:
 
     # -- scoring as column expressions -------------------------------------
 
-    def _tree_expr(self, tree: dict[int, dict], node_id: int, cols: list[Column]) -> Column:
-        rec = tree[node_id]
+    def _tree_expr(self, tree: dict[int, dict], node_id, cols: list[Column],
+                   seen: frozenset = frozenset()) -> Column:
+        if _missing(node_id) or int(node_id) not in tree or int(node_id) in seen:
+            return F.lit(0.0)
+        rec = tree[int(node_id)]
         if _is_leaf(rec):
-            return F.lit(float(rec["value"]))
-        go_left = cols[int(rec["feature_idx"])] <= F.lit(float(rec["threshold"]))
-        return F.when(go_left, self._tree_expr(tree, int(rec["left"]), cols)).otherwise(
-            self._tree_expr(tree, int(rec["right"]), cols))
+            return F.lit(0.0 if _missing(rec["value"]) else float(rec["value"]))
+        f = int(rec["feature_idx"])
+        value = cols[f] if 0 <= f < len(cols) else F.lit(None).cast("double")
+        thr = F.lit(None).cast("double") if _missing(rec["threshold"]) else F.lit(float(rec["threshold"]))
+        inner = seen | {int(node_id)}
+        return F.when(value <= thr, self._tree_expr(tree, rec["left"], cols, inner)).otherwise(
+            self._tree_expr(tree, rec["right"], cols, inner))
 
     def margin_exprs(self, cols: list[Column]) -> list[Column]:
         """One margin expression per class: the sum of its trees' leaves."""
@@ -113,14 +124,16 @@ class TreeEnsemble:
         key = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(nodes["tree_id"], nodes["node_id"]))}
         leaf = nodes["feature_idx"].isna().to_numpy()
         feat = np.where(leaf, -1, nodes["feature_idx"].fillna(-1)).astype(np.int64)
+        n_feat = len(self.feature_names)
+        feat = np.where((feat >= n_feat), n_feat, feat)
         left = np.array([key.get((int(t), int(c)), -1) if not lf else -1
                          for t, c, lf in zip(nodes["tree_id"], nodes["left"].fillna(-1), leaf)])
         right = np.array([key.get((int(t), int(c)), -1) if not lf else -1
                           for t, c, lf in zip(nodes["tree_id"], nodes["right"].fillna(-1), leaf)])
-        roots = {int(t): key[(int(t), 0)] for t in nodes["tree_id"].unique()}
+        roots = {int(t): key[(int(t), 0)] for t in nodes["tree_id"].unique() if (int(t), 0) in key}
         owner = self.tree_class()
         return {
-            "feat": feat, "thr": nodes["threshold"].fillna(0.0).to_numpy(np.float64),
+            "feat": feat, "thr": nodes["threshold"].fillna(np.nan).to_numpy(np.float64),
             "left": left.astype(np.int64), "right": right.astype(np.int64),
             "value": nodes["value"].fillna(0.0).to_numpy(np.float64),
             "cover": nodes["cover"].to_numpy(np.float64),
@@ -130,28 +143,42 @@ class TreeEnsemble:
         }
 
 
-def _is_leaf(rec: dict) -> bool:
-    v = rec.get("feature_idx")
+def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and np.isnan(v))
 
 
+def _is_leaf(rec: dict) -> bool:
+    return _missing(rec.get("feature_idx"))
+
+
 def numpy_margins(arr: dict, x: np.ndarray) -> np.ndarray:
-    """Margins (rows x classes) by walking every tree for a batch of rows."""
+    """Margins (rows x classes) by walking every tree for a batch of rows.
+
+    Same rules as the expressions: a missing feature or threshold sends a
+    row right, a missing child (or a walk longer than the node count) makes
+    the tree count 0.
+    """
     n = x.shape[0]
     out = np.zeros((n, arr["n_classes"]))
     rows = np.arange(n)
+    padded = np.concatenate([x, np.full((n, 1), np.nan)], axis=1)
+    limit = len(arr["feat"])
     for root, cls in zip(arr["roots"], arr["root_class"]):
         idx = np.full(n, root, dtype=np.int64)
-        while True:
+        alive = np.ones(n, dtype=bool)
+        for _ in range(limit + 1):
             f = arr["feat"][idx]
-            split = f >= 0
+            split = alive & (f >= 0)
             if not split.any():
                 break
-            vals = x[rows, np.where(split, f, 0)]
+            vals = padded[rows, np.where(split, f, 0)]
             go_left = vals <= arr["thr"][idx]
             nxt = np.where(go_left, arr["left"][idx], arr["right"][idx])
-            idx = np.where(split, nxt, idx)
-        out[:, cls] += arr["value"][idx]
+            alive = alive & ~(split & (nxt < 0))
+            idx = np.where(split & alive, nxt, idx)
+        else:
+            alive = alive & (arr["feat"][idx] < 0)
+        out[:, cls] += np.where(alive, arr["value"][idx], 0.0)
     return out
 
 

@@ -18,7 +18,8 @@ from flowtriage.functions.privacy import pseudonymize_ip as pseudonym
 from flowtriage.operators import attributions, features, intel, narrative, shap, trees
 from flowtriage.operators import requests as req
 from flowtriage.operators.ordering import number_rows
-from flowtriage.plans.flows import clean_rows
+from flowtriage.plans.flows import CLEAN_FLOWS_SQL as _CLEAN, clean_rows
+from flowtriage.schema import FLOW_FIELDS as _FIELDS
 from flowtriage.session import run_folder
 from flowtriage.sources import model_store
 from flowtriage.sources.audit_store import AuditStore
@@ -230,3 +231,122 @@ def append_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return store.batch(batch).select(
         "id", "timestamp", "ip_hash", "prediction", "confidence", "technique_id", "tactic",
         "top_features", "model_version")
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL (DuckDB dialect), where SQL can state them.
+
+
+_NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+_PARSED = f"""
+SELECT request_id, received_at, body,
+       coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_object
+FROM (SELECT DISTINCT ON (request_id) * FROM detection_requests) d
+"""
+
+_CHECKED = f"""
+SELECT request_id, received_at, body, is_object,
+       CASE WHEN is_object THEN json_type(body, '$.features') END AS ftype,
+       CASE WHEN is_object AND json_type(body, '$.features') = 'OBJECT'
+            THEN coalesce(list_bool_and(list_transform(json_extract(body, '$.features.*'),
+                                                       lambda v: json_type(v) IN {_NUMERIC_JSON})), true)
+       END AS numeric,
+       CASE WHEN is_object THEN json_type(body, '$.source_ip') END AS stype
+FROM ({_PARSED}) p
+"""
+
+_REASONED = f"""
+SELECT *,
+       CASE WHEN NOT is_object THEN 'malformed_json'
+            WHEN ftype IS DISTINCT FROM 'OBJECT' THEN 'bad_features'
+            WHEN NOT numeric THEN 'bad_value'
+            WHEN stype IS NOT NULL AND stype <> 'VARCHAR' THEN 'bad_source_ip' END AS reason,
+       CASE WHEN NOT is_object THEN NULL
+            WHEN stype IS NULL THEN '0.0.0.0'
+            WHEN stype = 'VARCHAR' THEN json_extract_string(body, '$.source_ip') END AS source_ip
+FROM ({_CHECKED}) c
+"""
+
+PARSE_REQUESTS_SQL = f"""
+SELECT request_id, received_at, source_ip,
+       CASE WHEN reason IS NULL THEN CAST(json_extract(body, '$.features') AS MAP(VARCHAR, DOUBLE))
+       END AS features,
+       reason IS NULL AS valid
+FROM ({_REASONED}) r
+"""
+
+QUARANTINE_BAD_REQUESTS_SQL = f"""
+SELECT request_id, received_at, body, reason FROM ({_REASONED}) r WHERE reason IS NOT NULL
+"""
+
+PSEUDONYMIZE_IP_SQL = f"""
+SELECT request_id, source_ip, substr(sha256(source_ip), 1, 16) AS ip_hash
+FROM ({_REASONED}) r WHERE source_ip IS NOT NULL
+"""
+
+_FEATURE_NAMES = [n for n, t in _FIELDS[7:25]] + ["fwd_bwd_ratio", "fwd_bytes_ratio", "pkt_rate"]
+
+
+def _align_sql() -> str:
+    cols = ", ".join(
+        f"coalesce(max(v) FILTER (WHERE k = (SELECT feature_name FROM model_features "
+        f"WHERE model_version = '1.0.0' AND position = {i})), 0.0) AS {n}"
+        for i, n in enumerate(_FEATURE_NAMES))
+    return f"""
+SELECT request_id, {cols}
+FROM (SELECT r.request_id, e.key AS k, e.value AS v
+      FROM (SELECT request_id, CAST(json_extract(body, '$.features') AS MAP(VARCHAR, DOUBLE)) AS m
+            FROM ({_REASONED}) x WHERE reason IS NULL) r
+      LEFT JOIN LATERAL (SELECT unnest(map_entries(r.m), recursive := true)) e ON true) kv
+GROUP BY request_id
+"""
+
+
+ALIGN_FEATURES_SQL = _align_sql()
+
+ASSIGN_AUDIT_IDS_SQL = f"""
+SELECT request_id,
+       (SELECT coalesce(max(id), 0) FROM audit_log)
+         + row_number() OVER (ORDER BY received_at, request_id) AS id,
+       received_at AS timestamp
+FROM ({_REASONED}) r WHERE reason IS NULL
+"""
+
+_DERIVED = """
+, total_fwd_packets::DOUBLE / (total_fwd_packets + total_backward_packets + 1e-9) AS fwd_bwd_ratio
+, total_length_of_fwd_packets::DOUBLE
+    / (total_length_of_fwd_packets + total_length_of_bwd_packets + 1e-9) AS fwd_bytes_ratio
+, (total_fwd_packets + total_backward_packets)::DOUBLE / (flow_duration + 1e-9) AS pkt_rate
+"""
+
+_VALUES = ", ".join(f"{{'k': '{n}', 'v': {n}::DOUBLE}}" for n in _FEATURE_NAMES)
+
+SCORE_FLOWS_SQL = f"""
+WITH RECURSIVE
+c AS (SELECT row_number() OVER () AS rid, * {_DERIVED} FROM ({_CLEAN}) x),
+fv AS (SELECT u.rid, mf.position AS feature_idx, u.kv.v AS value
+       FROM (SELECT rid, unnest([{_VALUES}]) AS kv FROM c) u
+       JOIN model_features mf ON mf.model_version = '1.0.0' AND mf.feature_name = u.kv.k),
+n AS (SELECT * FROM tree_nodes WHERE model_version = '1.0.0'),
+walk(rid, tree_id, class_idx, node_id) AS (
+  SELECT c.rid, t.tree_id, t.class_idx, 0 FROM c, (SELECT DISTINCT tree_id, class_idx FROM n) t
+  UNION ALL
+  SELECT w.rid, w.tree_id, w.class_idx,
+         CASE WHEN fv.value <= n.threshold THEN n."left" ELSE n."right" END
+  FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  LEFT JOIN fv ON fv.rid = w.rid AND fv.feature_idx = n.feature_idx
+  WHERE n.feature_idx IS NOT NULL AND w.node_id IS NOT NULL),
+leaf AS (SELECT w.rid, w.class_idx, sum(coalesce(n.value, 0.0)) AS margin
+         FROM walk w JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+         WHERE n.feature_idx IS NULL GROUP BY w.rid, w.class_idx),
+m AS (SELECT c.rid, k.class_idx, coalesce(leaf.margin, 0.0) AS margin
+      FROM c CROSS JOIN (SELECT DISTINCT class_idx FROM n) k
+      LEFT JOIN leaf ON leaf.rid = c.rid AND leaf.class_idx = k.class_idx),
+s AS (SELECT rid, arg_max(class_idx, margin * 1e6 - class_idx) AS best,
+             1.0 / sum(exp(margin - (SELECT max(margin) FROM m m2 WHERE m2.rid = m.rid))) AS confidence
+      FROM m GROUP BY rid),
+names AS (SELECT DISTINCT class_idx, class_name FROM n)
+SELECT c.flow_id, c.source_ip, c.timestamp, c.label, names.class_name AS prediction, s.confidence
+FROM c JOIN s ON s.rid = c.rid JOIN names ON names.class_idx = s.best
+"""
