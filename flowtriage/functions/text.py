@@ -14,9 +14,20 @@ UNICODE_SPACE_CLASS = (
 )
 
 
+# The same characters as a plain set, for ``btrim``.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_unicode_space(col: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` only removes spaces."""
-    return F.regexp_replace(col, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+    """Remove Unicode white space at both ends; ``trim`` only removes spaces.
+
+    ``btrim`` with a fixed character set needs no regular expression.
+    """
+    return F.btrim(col, F.lit(UNICODE_SPACE_CHARS))
 
 
 def python_float_text(col: Column) -> Column:

@@ -59,17 +59,17 @@ def drop_non_finite(df: DataFrame) -> DataFrame:
 
 
 def consolidate_label(label: Column, label_map: dict[str, str] | None = None) -> Column:
-    """Trim Unicode white space, then replace whole values by the class map."""
+    """Trim Unicode white space, then replace whole values by the class map.
+
+    The map is a literal map: one lookup per row instead of a chain of
+    comparisons, and the trimmed text is computed once.
+    """
     mapping = DEFAULT_LABEL_MAP if label_map is None else label_map
     trimmed = strip_unicode_space(label)
-    by_target: dict[str, list[str]] = {}
-    for raw, target in mapping.items():
-        by_target.setdefault(target, []).append(raw)
-    out = None
-    for target, raws in by_target.items():
-        cond = trimmed.isin(raws)
-        out = F.when(cond, F.lit(target)) if out is None else out.when(cond, F.lit(target))
-    return trimmed if out is None else out.otherwise(trimmed)
+    if not mapping:
+        return trimmed
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.coalesce(lookup[trimmed], trimmed)
 
 
 def normalize_labels(df: DataFrame, label_col: str = LABEL,

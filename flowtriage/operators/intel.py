@@ -54,12 +54,12 @@ def _null_struct() -> Column:
 
 
 def technique_for(label: Column) -> Column:
-    """Exact, case-sensitive catalog lookup; null struct fields when unmatched."""
-    out = None
-    for entry in CATALOG:
-        cond = label == F.lit(entry[0])
-        out = F.when(cond, _struct(entry)) if out is None else out.when(cond, _struct(entry))
-    return out.otherwise(_null_struct())
+    """Exact, case-sensitive catalog lookup; null when unmatched.
+
+    A literal map keyed by class: one lookup per row.
+    """
+    lookup = F.create_map(*[x for entry in CATALOG for x in (F.lit(entry[0]), _struct(entry))])
+    return lookup[label]
 
 
 def technique_for_raw(label: Column) -> Column:

@@ -7,9 +7,10 @@ every data line is bound to its own file's header by name:
 
 * the header line of each file (``line_no`` 1) is split into cells, trimmed
   and turned into snake-case column names (a repeated name gets ``_1``);
-* each file's names become one ``map<name, position>`` row;
-* data lines are joined to their file's map and each target column picks its
-  cell by position, then parses it to the column type.
+* each file's header becomes one row holding, for every target column, the
+  cell position it sits at (null when the file lacks it);
+* data lines are joined to their file's row and each target column picks its
+  cell by position (an array access), then parses it to the column type.
 
 The header table has one row per file.  It is broadcast when a count shows
 it is small; otherwise the join is a shuffle join, and adaptive execution
@@ -60,11 +61,13 @@ def header_cells(lines: DataFrame) -> DataFrame:
                         .alias("column_name"))
 
 
-def header_maps(lines: DataFrame) -> DataFrame:
-    """One row per file: ``__pos`` maps column name to 1-based cell position."""
+def header_positions(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
+    """One row per file: ``__p_<column>`` = 1-based cell position of each
+    target column in that file's header, null when absent."""
     cells = header_cells(lines)
-    return cells.groupBy("file_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("__pos"))
+    return cells.groupBy("file_name").agg(*[
+        F.min(F.when(F.col("column_name") == F.lit(name), F.col("position"))).alias(f"__p_{name}")
+        for name, _ in fields])
 
 
 def _parse(cell: Column, dtype: T.DataType) -> Column:
@@ -92,16 +95,16 @@ def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
     gives one row, repeats included.  Fails when there is no line at all.
     """
     ensure_not_empty(lines)
-    maps = header_maps(lines)
-    n_files = maps.count()
+    positions = header_positions(lines, fields)
+    n_files = positions.count()
     if n_files <= BROADCAST_HEADER_LIMIT:
-        maps = F.broadcast(maps)
+        positions = F.broadcast(positions)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", F.split(F.col("line"), ",", -1).alias("__cells"))
-    bound = data.join(maps, "file_name", "left")
+    bound = data.join(positions, "file_name", "left")
     cols = []
     for name, dtype in fields:
-        pos = F.element_at(F.col("__pos"), F.lit(name))
-        cell = F.when(pos.isNotNull(), F.try_element_at(F.col("__cells"), pos.cast("int")))
+        pos = F.col(f"__p_{name}")
+        cell = F.when(pos.isNotNull(), F.try_element_at(F.col("__cells"), pos))
         cols.append(_parse(cell, dtype).alias(name))
     return bound.select("file_name", F.col("line_no").cast("long").alias("line_no"), *cols)
