@@ -250,3 +250,58 @@ FROM (SELECT prediction, json_extract_string(e, '$.feature') AS feature,
 WHERE feature IS NOT NULL AND shap_value IS NOT NULL
 GROUP BY prediction, feature
 """
+
+_NUM = """CASE json_type(e, '$.shap_value')
+    WHEN 'DOUBLE' THEN CAST(CAST(json_extract(e, '$.shap_value') AS DOUBLE) AS VARCHAR)
+    WHEN 'NULL' THEN 'None'
+    ELSE coalesce(json_extract_string(e, '$.shap_value'), 'None') END"""
+
+FORMAT_ATTRIBUTIONS_SQL = f"""
+WITH arrays AS (
+  SELECT id, CAST(top_features AS JSON[]) AS arr FROM audit_log
+  WHERE CASE WHEN json_valid(top_features) THEN json_type(top_features) = 'ARRAY' END),
+objects AS (
+  SELECT id FROM arrays
+  WHERE coalesce(list_bool_and(list_transform(arr, lambda x: json_type(x) = 'OBJECT')), true)),
+lines AS (
+  SELECT id, pos, '  - ' || coalesce(json_extract_string(e, '$.feature'), 'None')
+                  || ': SHAP value ' || {_NUM} AS line
+  FROM (SELECT id, unnest(arr) AS e, generate_subscripts(arr, 1) AS pos FROM arrays) u)
+SELECT o.id, coalesce(string_agg(l.line, chr(10) ORDER BY l.pos), '') AS text
+FROM objects o LEFT JOIN lines l ON l.id = o.id GROUP BY o.id
+"""
+
+
+def _prompt_sql() -> str:
+    from flowtriage.operators.intel import CATALOG
+    names = " ".join(f"WHEN '{tid}' THEN '{name}'" for _, tid, name, _, _ in CATALOG)
+    slots = {
+        "attack_type": "a.prediction",
+        "technique": f"CASE WHEN (CASE a.technique_id {names} END) IS NULL THEN 'Unknown' "
+                     f"ELSE (CASE a.technique_id {names} END) || ' (' || a.technique_id || ')' END",
+        "tactic": "coalesce(a.tactic, 'Unknown')",
+        "confidence": "printf('%.2f', a.confidence)",
+        "features_text": "f.text",
+    }
+    pieces, rest = [], narrative.PROMPT_TEMPLATE
+    while rest:
+        start = rest.find("{")
+        if start < 0:
+            pieces.append("'" + rest.replace("'", "''") + "'")
+            break
+        end = rest.index("}", start)
+        if start:
+            pieces.append("'" + rest[:start].replace("'", "''") + "'")
+        pieces.append(rest[start + 1:end])
+        rest = rest[end + 1:]
+    cols = ", ".join(f"{v} AS {k}" for k, v in slots.items())
+    return f"""
+SELECT id, attack_type, technique, tactic, confidence, features_text,
+       {" || ".join(pieces)} AS prompt
+FROM (SELECT a.id, {cols}
+      FROM audit_log a JOIN ({FORMAT_ATTRIBUTIONS_SQL}) f ON f.id = a.id
+      WHERE a.prediction <> 'BENIGN') s
+"""
+
+
+BUILD_PROMPT_SQL = _prompt_sql()

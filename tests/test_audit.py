@@ -100,3 +100,11 @@ def test_narrative_failure_keeps_row(spark, sf001):
         return gen
     out = audit.narrate_threats(spark, sf001, factory=broken).collect()
     assert out and all(n.narrative == "LLM unavailable: service down" for n in out)
+
+
+@pytest.mark.parametrize("name", ["format_attributions", "build_prompt"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_text_jobs_match_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(getattr(audit, name)(spark, data_dir), getattr(audit, name.upper() + "_SQL"),
+                     data_dir)
