@@ -29,6 +29,11 @@ def read_flow_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_csv.read_flow_csv(capture_lines(spark, data_dir))
 
 
+def read_capture_files(spark: SparkSession, capture_dir: str) -> DataFrame:
+    """Typed flow rows parsed from the capture CSV files in a folder."""
+    return capture_csv.read_capture_files(spark, capture_dir)
+
+
 def union_flows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append parsed capture rows to the flow table, matching columns by name.
 

@@ -108,3 +108,54 @@ def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
         cell = F.when(pos.isNotNull(), F.try_element_at(F.col("__cells"), pos))
         cols.append(_parse(cell, dtype).alias(name))
     return bound.select("file_name", F.col("line_no").cast("long").alias("line_no"), *cols)
+
+
+BROADCAST_BLOCK_LIMIT = 200_000
+
+
+def read_capture_lines(spark, path: str, file_glob: str = "*.csv", encoding: str = "ISO-8859-1",
+                       recursive: bool = True) -> DataFrame:
+    """Capture files below ``path`` as ``file_name, line_no, line`` rows.
+
+    Files are decoded as latin-1 by default.  Each line is read whole (no
+    separator or quote character applies), blank lines are skipped and not
+    counted.  ``file_name`` is the file's full path, so equal names in
+    different folders stay apart.
+
+    Line numbers come from the reading order inside each file split: rows
+    are tagged with ``monotonically_increasing_id`` and the split's start
+    offset, the tagged rows are checkpointed (so the tags never change),
+    and a small per-split table of row counts gives each split's first
+    line number.  No file is ever read by a single task as a whole.
+    """
+    from flowtriage.session import checkpoint_root
+    checkpoint_root(spark)
+    raw = (spark.read.schema("line string")
+           .option("sep", "\u0001").option("quote", "\u0000").option("header", "false")
+           .option("encoding", encoding).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("pathGlobFilter", file_glob).option("recursiveFileLookup", str(recursive).lower())
+           .csv(path))
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__mid"),
+        F.coalesce(F.col("line"), F.lit("")).alias("line")).checkpoint(eager=True)
+    blocks = tagged.groupBy("file_name", "__block").agg(
+        F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy("file_name").orderBy("__block")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("file_name", "__block", "__first",
+                            F.coalesce(earlier, F.lit(0)).alias("__before"))
+    if offsets.count() <= BROADCAST_BLOCK_LIMIT:
+        offsets = F.broadcast(offsets)
+    numbered = tagged.join(offsets, ["file_name", "__block"])
+    line_no = F.col("__before") + (F.col("__mid") - F.col("__first")) + F.lit(1)
+    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
+
+
+def read_capture_files(spark, path: str, file_glob: str = "*.csv",
+                       encoding: str = "ISO-8859-1") -> DataFrame:
+    """Typed flow rows from every capture file below ``path``, bound to each
+    file's own header by name.  Fails when there is no file."""
+    return read_flow_csv(read_capture_lines(spark, path, file_glob, encoding))

@@ -65,3 +65,30 @@ def test_prepare_flow_splits_counts(spark, sf001):
     counts = collections.Counter(clean.groupBy("label").count().collect())
     total = sum(c for _, c in counts)
     assert out.where("split = 'test'").count() == (total + 4) // 5
+
+
+def test_capture_files_keep_line_order_across_splits(spark, tmp_path):
+    # Made-up capture files, latin-1 encoded, long enough to be split.
+    files = {
+        "a.csv": ["Flow Duration, Label"] + [f"{i},Web Attack ï¿½ XSS" for i in range(300)],
+        "b.csv": ["Label,Flow Duration"] + [f"BENIGN\t,{i}" for i in range(200)] + [",,", ""],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode("latin-1"))
+    (tmp_path / "notes.txt").write_text("not a capture\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        lines = capture_csv.read_capture_lines(spark, str(tmp_path))
+        got = {}
+        for r in lines.collect():
+            got.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
+        assert lines.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name, want in files.items():
+        kept = [x for x in want if x != ""]
+        assert got[name] == {i + 1: x for i, x in enumerate(kept)}
+    rows = capture_csv.read_capture_files(spark, str(tmp_path)).collect()
+    assert len(rows) == 300 + 201
+    assert {r.label for r in rows if r.flow_duration == 5} == {"Web Attack ï¿½ XSS", "BENIGN\t"}
