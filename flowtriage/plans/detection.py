@@ -46,39 +46,41 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the detection chain ----------------------------------------------------
 
-def explain_requests(model: trees.TreeEnsemble, valid: DataFrame,
+def explain_requests(model: trees.TreeEnsemble, parsed: DataFrame,
                      keep: tuple[str, ...] = ("request_id", "received_at", "source_ip")) -> DataFrame:
-    """Align, score and explain valid requests: adds prediction, confidence,
-    ``__class_idx``, base_value and shap_values."""
-    aligned = req.align_features(valid, model.feature_names, keep=list(keep))
+    """Align, score and explain requests: adds prediction, confidence,
+    ``__class_idx``, base_value and shap_values.
+
+    Rows whose ``valid`` flag (when present) is false are carried through
+    with nulls, so valid and invalid requests share one pass.
+    """
+    valid = F.col("valid") if "valid" in parsed.columns else F.lit(True)
+    extra = [c for c in ("valid", "reason") if c in parsed.columns and c not in keep]
+    aligned = req.align_features(parsed, model.feature_names, keep=[*keep, *extra])
     scored = trees.score_columns(model, aligned)
-    return shap.explain(model, scored, keep=[*keep, "prediction", "confidence", "__class_idx"])
+    masked = scored.withColumns({c: F.when(valid, F.col(c)) for c in
+                                 ("__class_idx", "prediction", "confidence")})
+    return shap.explain(model, masked, keep=[*keep, *extra, "prediction", "confidence", "__class_idx"])
 
 
 def detect(model: trees.TreeEnsemble, parsed: DataFrame, factory=narrative.TemplateNarrator,
            salt: str | None = None) -> DataFrame:
-    """Detections for parsed requests: one row per request.
+    """Detections for parsed requests: one row per request, in one pass.
 
     Invalid requests get their validation failure in ``error`` and nulls
     elsewhere.  Carries ``received_at`` and ``ip_hash`` for the audit write.
     """
-    explained = explain_requests(model, parsed.where(F.col("valid")))
+    explained = explain_requests(model, parsed)
+    valid = F.col("valid")
     top = attributions.top_attributions(F.col("shap_values"), model.feature_names)
     tech = intel.technique_for(F.col("prediction"))
     enriched = explained.select(
-        "request_id", "received_at", pseudonym(F.col("source_ip"), salt).alias("ip_hash"),
-        "prediction", "confidence", top.alias("top_features"),
-        *[tech[c].alias(c) for c in intel.TECHNIQUE_FIELDS])
-    narrated = narrative.narrate_detections(enriched, factory).withColumn(
-        "error", F.lit(None).cast("string"))
-    bad = parsed.where(~F.col("valid")).select(
-        "request_id", "received_at", F.lit(None).cast("string").alias("ip_hash"),
-        F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("confidence"),
-        F.lit(None).cast(attributions.ATTRIBUTION_TYPE).alias("top_features"),
-        *[F.lit(None).cast("string").alias(c) for c in intel.TECHNIQUE_FIELDS],
-        F.lit(None).cast("string").alias("narrative"),
+        "request_id", "received_at",
+        F.when(valid, pseudonym(F.col("source_ip"), salt)).alias("ip_hash"),
+        "prediction", "confidence", F.when(valid, top).alias("top_features"),
+        *[tech[c].alias(c) for c in intel.TECHNIQUE_FIELDS],
         F.col("reason").alias("error"))
-    return narrated.unionByName(bad)
+    return narrative.narrate_detections(enriched, factory)
 
 
 def audit_records(detections: DataFrame, model_version: str, first_id_after: int) -> DataFrame:
@@ -166,7 +168,8 @@ def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """TreeSHAP attributions of each valid request for its predicted class."""
     model = load_model(spark, data_dir)
-    explained = explain_requests(model, valid_requests(spark, data_dir), keep=("request_id",))
+    explained = explain_requests(model, valid_requests(spark, data_dir).drop("valid", "reason"),
+                                 keep=("request_id",))
     return explained.select("request_id", "prediction",
                             attributions.round_like_python(F.col("base_value"), 4).alias("base_value"),
                             "shap_values")
@@ -174,7 +177,8 @@ def explain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir)
-    explained = explain_requests(model, valid_requests(spark, data_dir), keep=("request_id",))
+    explained = explain_requests(model, valid_requests(spark, data_dir).drop("valid", "reason"),
+                                 keep=("request_id",))
     return explained.select("request_id", attributions.top_attributions(
         F.col("shap_values"), model.feature_names).alias("top"))
 
