@@ -51,13 +51,14 @@ class TreeEnsemble:
                     version: str = "1.0.0", max_nodes: int = MAX_NODES) -> "TreeEnsemble":
         """Read one model version from the node and feature tables."""
         nodes_df = tree_nodes.where(F.col("model_version") == F.lit(version)).select(*NODE_COLUMNS)
-        n = nodes_df.count()
-        if n == 0:
+        # One bounded read: at most max_nodes + 1 rows ever reach the driver.
+        rows = nodes_df.limit(max_nodes + 1).collect()
+        if not rows:
             raise ValueError(f"model version {version} has no nodes")
-        if n > max_nodes:
-            raise ValueError(f"model {version} has {n} nodes, more than {max_nodes} can be broadcast")
-        nodes = pd.DataFrame([r.asDict() for r in nodes_df.dropDuplicates(["tree_id", "node_id"]).collect()],
-                             columns=NODE_COLUMNS)
+        if len(rows) > max_nodes:
+            raise ValueError(f"model {version} has more than {max_nodes} nodes to broadcast")
+        nodes = pd.DataFrame([tuple(r) for r in rows], columns=NODE_COLUMNS)
+        nodes = nodes.drop_duplicates(["tree_id", "node_id"])
         feats = (model_features.where(F.col("model_version") == F.lit(version))
                  .dropDuplicates(["position"]).orderBy("position").collect())
         return cls.from_nodes(version, [r.feature_name for r in feats], nodes)
@@ -86,35 +87,32 @@ class TreeEnsemble:
         first = self.nodes.drop_duplicates("tree_id")
         return {int(t): int(c) for t, c in zip(first["tree_id"], first["class_idx"])}
 
-    # -- scoring as column expressions -------------------------------------
+    # -- scoring as one SQL expression -----------------------------------
 
-    def _tree_expr(self, tree: dict[int, dict], node_id, cols: list[Column],
-                   seen: frozenset = frozenset()) -> Column:
+    def _tree_sql(self, tree: dict[int, dict], node_id, cols: list[str],
+                  seen: frozenset = frozenset()) -> str:
         if _missing(node_id) or int(node_id) not in tree or int(node_id) in seen:
-            return F.lit(0.0)
+            return "0.0D"
         rec = tree[int(node_id)]
         if _is_leaf(rec):
-            return F.lit(0.0 if _missing(rec["value"]) else float(rec["value"]))
+            return _double_sql(0.0 if _missing(rec["value"]) else float(rec["value"]))
         f = int(rec["feature_idx"])
-        value = cols[f] if 0 <= f < len(cols) else F.lit(None).cast("double")
-        thr = F.lit(None).cast("double") if _missing(rec["threshold"]) else F.lit(float(rec["threshold"]))
+        value = cols[f] if 0 <= f < len(cols) else "CAST(NULL AS DOUBLE)"
+        thr = "CAST(NULL AS DOUBLE)" if _missing(rec["threshold"]) else _double_sql(float(rec["threshold"]))
         inner = seen | {int(node_id)}
-        return F.when(value <= thr, self._tree_expr(tree, rec["left"], cols, inner)).otherwise(
-            self._tree_expr(tree, rec["right"], cols, inner))
-
-    def margin_exprs(self, cols: list[Column]) -> list[Column]:
-        """One margin expression per class: the sum of its trees' leaves."""
-        per_class: list[list[Column]] = [[] for _ in range(self.n_classes)]
+        return (f"CASE WHEN {value} <= {thr} THEN {self._tree_sql(tree, rec['left'], cols, inner)} "
+                f"ELSE {self._tree_sql(tree, rec['right'], cols, inner)} END")
+
+    def margins_sql(self, cols: list[str]) -> str:
+        """SQL text of the margin array; ``cols`` are double-valued SQL terms
+        in feature order.  Built as text so a large ensemble becomes one
+        expression in one call rather than thousands of column objects."""
+        per_class: list[list[str]] = [[] for _ in range(self.n_classes)]
         owner = self.tree_class()
         for tree_id, tree in self.trees().items():
-            per_class[owner[tree_id]].append(self._tree_expr(tree, 0, cols))
-        out = []
-        for exprs in per_class:
-            total = F.lit(0.0)
-            for e in exprs:
-                total = total + e
-            out.append(total)
-        return out
+            per_class[owner[tree_id]].append(self._tree_sql(tree, 0, cols))
+        sums = [" + ".join(f"({e})" for e in exprs) if exprs else "0.0D" for exprs in per_class]
+        return "array(" + ", ".join(sums) + ")"
 
     # -- arrays for vectorised scoring and explanation ---------------------
 
@@ -143,6 +141,15 @@ class TreeEnsemble:
         }
 
 
+def _double_sql(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x``."""
+    if np.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if np.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"({x!r}D)"
+
+
 def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and np.isnan(v))
 
@@ -188,8 +195,8 @@ def score_columns(model: TreeEnsemble, df: DataFrame, feature_cols: list[str] |
     probability); ties go to the lowest class index."""
     names = feature_cols or model.feature_names
     if len(model.nodes) <= EXPRESSION_NODE_LIMIT:
-        margins = F.array(*model.margin_exprs([F.col(f"`{c}`").cast("double") for c in names]))
-        scored = df.withColumn("__margins", margins)
+        terms = ["CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in names]
+        scored = df.withColumn("__margins", F.expr(model.margins_sql(terms)))
     else:
         scored = _score_with_numpy(model, df, names)
     top = F.array_max(F.col("__margins"))
