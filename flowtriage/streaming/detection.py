@@ -24,17 +24,23 @@ from flowtriage.operators import requests as req
 from flowtriage.plans import detection
 from flowtriage.session import run_folder
 from flowtriage.sources.audit_store import AuditStore
-from flowtriage.sources.tables import read_table
+from flowtriage.sources.tables import read_table, table_path
 
 
-def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``source_dir`` (those matching ``file_glob``)."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", file_glob)
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet table ``name`` of ``data_dir`` (a folder of files,
+    or a single file read through a name filter on its folder)."""
+    path = table_path(data_dir, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def start_detection_stream(spark: SparkSession, requests: DataFrame, model, work_dir: str,
@@ -67,7 +73,7 @@ def detect_requests_stream(spark: SparkSession, data_dir: str, work_dir: str | N
     return the detections written (one row per distinct request)."""
     work = work_dir or run_folder(spark, "detection_stream")
     model = detection.load_model(spark, data_dir)
-    stream = request_stream(spark, data_dir, "detection_requests.parquet", max_files_per_trigger)
+    stream = table_stream(spark, data_dir, "detection_requests", max_files_per_trigger)
     query = start_detection_stream(spark, stream, model, work,
                                    existing_log=read_table(spark, data_dir, "audit_log"))
     query.awaitTermination()

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtriage.operators import audit as ops
 from flowtriage.session import run_folder
-from flowtriage.streaming.detection import request_stream
+from flowtriage.sources.tables import read_table
+from flowtriage.streaming.detection import table_stream
 
 
 def _epochs(spark: SparkSession, folder: str) -> list[int]:
@@ -77,7 +78,7 @@ def monitor_audit_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Stream the audit table through the monitor until it is drained and
     return the current figures."""
     work = work_dir or run_folder(spark, "monitor_stream")
-    stream = request_stream(spark, data_dir, "audit_log.parquet", max_files_per_trigger)
+    stream = table_stream(spark, data_dir, "audit_log", max_files_per_trigger)
     start_monitor_stream(spark, stream, work).awaitTermination()
-    empty = spark.read.parquet(os.path.join(data_dir, "audit_log.parquet")).limit(0)
+    empty = read_table(spark, data_dir, "audit_log").limit(0)
     return latest_figures(spark, work, empty)
