@@ -45,10 +45,14 @@ class TreeEnsemble:
     feature_names: list[str]
     class_names: list[str]
     nodes: pd.DataFrame = field(repr=False)
+    # How margins become probabilities: 'softmax' for boosted log-odds,
+    # 'identity' when the margins already are class probabilities (forests).
+    link: str = "softmax"
 
     @classmethod
     def from_tables(cls, tree_nodes: DataFrame, model_features: DataFrame,
-                    version: str = "1.0.0", max_nodes: int = MAX_NODES) -> "TreeEnsemble":
+                    version: str = "1.0.0", max_nodes: int = MAX_NODES,
+                    link: str = "softmax") -> "TreeEnsemble":
         """Read one model version from the node and feature tables."""
         nodes_df = tree_nodes.where(F.col("model_version") == F.lit(version)).select(*NODE_COLUMNS)
         # One bounded read: at most max_nodes + 1 rows ever reach the driver.
@@ -61,16 +65,17 @@ class TreeEnsemble:
         nodes = nodes.drop_duplicates(["tree_id", "node_id"])
         feats = (model_features.where(F.col("model_version") == F.lit(version))
                  .dropDuplicates(["position"]).orderBy("position").collect())
-        return cls.from_nodes(version, [r.feature_name for r in feats], nodes)
+        return cls.from_nodes(version, [r.feature_name for r in feats], nodes, link)
 
     @classmethod
-    def from_nodes(cls, version: str, feature_names: list[str], nodes: pd.DataFrame) -> "TreeEnsemble":
+    def from_nodes(cls, version: str, feature_names: list[str], nodes: pd.DataFrame,
+                   link: str = "softmax") -> "TreeEnsemble":
         nodes = nodes.sort_values(["class_idx", "tree_id", "node_id"]).reset_index(drop=True)
         classes = nodes.drop_duplicates("class_idx").sort_values("class_idx")
         class_names = [None] * (int(classes["class_idx"].max()) + 1)
         for idx, name in zip(classes["class_idx"], classes["class_name"]):
             class_names[int(idx)] = name
-        return cls(version, list(feature_names), class_names, nodes)
+        return cls(version, list(feature_names), class_names, nodes, link)
 
     @property
     def n_classes(self) -> int:
@@ -200,13 +205,17 @@ def score_columns(model: TreeEnsemble, df: DataFrame, feature_cols: list[str] |
     else:
         scored = _score_with_numpy(model, df, names)
     top = F.array_max(F.col("__margins"))
-    denom = F.aggregate(F.col("__margins"), F.lit(0.0), lambda acc, m: acc + F.exp(m - top))
+    if model.link == "identity":
+        confidence = top
+    else:
+        denom = F.aggregate(F.col("__margins"), F.lit(0.0), lambda acc, m: acc + F.exp(m - top))
+        confidence = F.lit(1.0) / denom
     cls_idx = (F.array_position(F.col("__margins"), top) - 1).cast("int")
     names_arr = F.array(*[F.lit(c) for c in model.class_names])
     out = scored.withColumns({
         "__class_idx": cls_idx,
         "prediction": F.element_at(names_arr, cls_idx + 1),
-        "confidence": F.lit(1.0) / denom,
+        "confidence": confidence,
     })
     return out if keep_margins else out.drop("__margins")
 
