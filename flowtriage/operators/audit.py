@@ -214,3 +214,23 @@ def distinct_sources_per_technique_approx(audit: DataFrame, rsd: float = 0.01) -
     return (audit.where(F.col("technique_id").isNotNull())
             .groupBy("technique_id")
             .agg(F.approx_count_distinct("ip_hash", rsd).cast("double").alias("approx_sources")))
+
+
+def technique_trend(audit: DataFrame) -> DataFrame:
+    """Detections per technique per hour: count, high-severity count, distinct
+    sources and mean confidence.
+
+    Pre-aggregated per (hour, technique, source) with map-side combining, so
+    a busy hour or a hot source shrinks before the shuffle.
+    """
+    rows = (with_instant(audit).where(F.col("technique_id").isNotNull())
+            .withColumn("hour", F.date_trunc("hour", F.col("__instant"))))
+    high = F.col("confidence") > F.lit(0.9)
+    per_source = rows.groupBy("hour", "technique_id", "ip_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(high).alias("high"),
+        F.sum("confidence").alias("conf_sum"))
+    return per_source.groupBy("hour", "technique_id").agg(
+        F.sum("n").cast("long").alias("detections"),
+        F.sum("high").cast("long").alias("high_severity"),
+        F.count("ip_hash").alias("sources"),
+        (F.sum("conf_sum") / F.sum("n")).alias("mean_confidence"))

@@ -83,6 +83,11 @@ def distinct_sources_per_technique_approx(spark: SparkSession, data_dir: str) ->
     return ops.distinct_sources_per_technique_approx(audit_log(spark, data_dir))
 
 
+def technique_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly detections per technique, for trend charts and alerting."""
+    return ops.technique_trend(audit_log(spark, data_dir))
+
+
 def explode_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-feature element of each record."""
     return attributions.explode_attributions(audit_log(spark, data_dir))
@@ -305,3 +310,10 @@ FROM (SELECT a.id, {cols}
 
 
 BUILD_PROMPT_SQL = _prompt_sql()
+
+TECHNIQUE_TREND_SQL = f"""
+SELECT date_trunc('hour', {_INSTANT}) AS hour, technique_id, count(*) AS detections,
+       count(*) FILTER (WHERE confidence > 0.9) AS high_severity,
+       count(DISTINCT ip_hash) AS sources, avg(confidence) AS mean_confidence
+FROM audit_log WHERE technique_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -34,6 +34,11 @@ def read_capture_files(spark: SparkSession, capture_dir: str) -> DataFrame:
     return capture_csv.read_capture_files(spark, capture_dir)
 
 
+def capture_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture file: lines, header cells, absent columns and incomplete rows."""
+    return capture_csv.capture_file_summary(capture_lines(spark, data_dir))
+
+
 def union_flows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append parsed capture rows to the flow table, matching columns by name.
 
@@ -125,3 +130,22 @@ SELECT *, CAST(NULL AS BIGINT) AS fwd_header_length_1 FROM flow_records
 UNION ALL
 SELECT {", ".join(n for n, _ in capture_csv.CAPTURE_FIELDS)} FROM ({READ_FLOW_CSV_SQL}) r
 """
+
+_ALL_NAMES = [n for n, _ in capture_csv.CAPTURE_FIELDS]
+_DOUBLE_NAMES = [n for n, t in capture_csv.CAPTURE_FIELDS if t.typeName() == "double"]
+_COMPLETE = " AND ".join([f"{n} IS NOT NULL" for n in _ALL_NAMES]
+                         + [f"isfinite({n})" for n in _DOUBLE_NAMES])
+_EXPECTED = "[" + ", ".join(f"'{n}'" for n in _ALL_NAMES) + "]"
+
+CAPTURE_FILE_SUMMARY_SQL = f"""
+WITH h AS (SELECT file_name, count(*) AS header_cells, list(column_name) AS cols
+           FROM ({NORMALIZE_HEADERS_SQL}) x GROUP BY file_name),
+r AS (SELECT file_name, count(*) AS data_lines,
+             count(*) FILTER (WHERE NOT coalesce({_COMPLETE}, false)) AS incomplete_rows
+      FROM ({READ_FLOW_CSV_SQL}) y GROUP BY file_name)
+SELECT coalesce(h.file_name, r.file_name) AS file_name, coalesce(r.data_lines, 0) AS data_lines,
+       coalesce(h.header_cells, 0) AS header_cells,
+       list_sort(list_filter({_EXPECTED}, lambda n: NOT list_contains(h.cols, n))) AS missing_columns,
+       coalesce(r.incomplete_rows, 0) AS incomplete_rows
+FROM h FULL JOIN r ON h.file_name = r.file_name
+"""

@@ -46,6 +46,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.quality_gate(confusion(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability of each run's confidence on the held-out rows."""
+    return ev.confidence_calibration(read_table(spark, data_dir, "holdout_predictions"))
+
+
 def compare_models(spark: SparkSession, data_dir: str, experiments_dir: str | None = None) -> DataFrame:
     """Experiment-log rows for every run, appended to the experiments table."""
     rows = ev.compare_models(confusion(spark, data_dir))
@@ -156,3 +161,13 @@ SELECT a.run_name,
        a.rows, a.accuracy, w.weighted_f1, f.false_negative_rate
 FROM a JOIN w USING (run_name) JOIN f USING (run_name)
 """
+
+CONFIDENCE_CALIBRATION_SQL = """
+SELECT run_name, bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, count(*) AS rows,
+       count(*) FILTER (WHERE label = prediction)::DOUBLE / count(*) AS accuracy,
+       avg(confidence) AS mean_confidence,
+       avg(confidence) - count(*) FILTER (WHERE label = prediction)::DOUBLE / count(*) AS gap
+FROM (SELECT *, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS bin
+      FROM holdout_predictions) h
+GROUP BY run_name, bin
+"""

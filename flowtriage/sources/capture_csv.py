@@ -159,3 +159,24 @@ def read_capture_files(spark, path: str, file_glob: str = "*.csv",
     """Typed flow rows from every capture file below ``path``, bound to each
     file's own header by name.  Fails when there is no file."""
     return read_flow_csv(read_capture_lines(spark, path, file_glob, encoding))
+
+
+def capture_file_summary(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
+    """Quality of each capture file: data lines, header cells, expected
+    columns the header lacks, and parsed rows holding a missing or
+    non-finite value (the rows cleaning will drop)."""
+    from flowtriage.operators.cleaning import finite_row
+    names = [n for n, _ in fields]
+    headers = header_cells(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("header_cells"),
+        F.collect_set("column_name").alias("__cols"))
+    missing = F.array_sort(F.array_except(F.array(*[F.lit(n) for n in names]), F.col("__cols")))
+    parsed = read_flow_csv(lines, fields)
+    per_file = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(~finite_row(parsed, names)).alias("incomplete_rows"))
+    return (headers.join(per_file, "file_name", "full")
+            .select("file_name", F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+                    F.coalesce("header_cells", F.lit(0)).alias("header_cells"),
+                    missing.alias("missing_columns"),
+                    F.coalesce("incomplete_rows", F.lit(0)).alias("incomplete_rows")))

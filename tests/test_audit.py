@@ -108,3 +108,9 @@ def test_text_jobs_match_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(getattr(audit, name)(spark, data_dir), getattr(audit, name.upper() + "_SQL"),
                      data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_technique_trend_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(audit.technique_trend(spark, data_dir), audit.TECHNIQUE_TREND_SQL, data_dir)

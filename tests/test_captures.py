@@ -92,3 +92,10 @@ def test_capture_files_keep_line_order_across_splits(spark, tmp_path):
     rows = capture_csv.read_capture_files(spark, str(tmp_path)).collect()
     assert len(rows) == 300 + 201
     assert {r.label for r in rows if r.flow_duration == 5} == {"Web Attack ï¿½ XSS", "BENIGN\t"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_capture_file_summary_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(captures.capture_file_summary(spark, data_dir),
+                     captures.CAPTURE_FILE_SUMMARY_SQL, data_dir)

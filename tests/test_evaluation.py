@@ -39,3 +39,10 @@ def test_small_case(spark):
     gates = {r.check: r.passed for r in ev.quality_gate(conf).collect()}
     assert gates == {"accuracy": False, "weighted_f1": False, "false_negative_rate": False,
                      "missing_classes": False}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_calibration_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(evaluation.confidence_calibration(spark, data_dir),
+                     evaluation.CONFIDENCE_CALIBRATION_SQL, data_dir)
