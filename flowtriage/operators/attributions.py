@@ -50,15 +50,17 @@ def _parsed_array(text: Column) -> Column:
 
 
 def explode_attributions(audit: DataFrame, id_col: str = "id",
-                         text_col: str = "top_features") -> DataFrame:
+                         text_col: str = "top_features", keep: list[str] | None = None) -> DataFrame:
     """One row per element of each record's JSON attribution list.
 
     Null, unparsable or non-array text and empty lists give no rows; an
-    element lacking a key gives null there.
+    element lacking a key gives null there.  ``keep`` columns of the record
+    are carried onto its elements.
     """
     arr = _parsed_array(F.col(text_col))
-    return (audit.select(F.col(id_col).alias("id"), F.posexplode(arr).alias("position", "e"))
-            .select("id", F.col("position").cast("int").alias("position"),
+    keep = keep or []
+    return (audit.select(F.col(id_col).alias("id"), *keep, F.posexplode(arr).alias("position", "e"))
+            .select("id", *keep, F.col("position").cast("int").alias("position"),
                     F.try_variant_get(F.col("e"), "$.feature", "string").alias("feature"),
                     F.try_variant_get(F.col("e"), "$.shap_value", "double").alias("shap_value")))
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from flowtriage.session import checkpoint_root
 
 _LOW_BITS = (1 << 33) - 1
+# Rows per range partition when the partition count is derived from the data.
+ROWS_PER_RANGE = 2_000_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
@@ -26,7 +28,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
     numbering to be reproducible."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_partitions is None:
+        base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = max(base, -(-df.count() // ROWS_PER_RANGE))
+    n = num_partitions
     tagged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id())

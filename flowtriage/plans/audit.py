@@ -96,14 +96,13 @@ def explode_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how strongly each feature drives each detected class.
 
-    Grouped by (prediction, feature): a handful of classes times the feature
-    count, combined map-side.
+    Elements keep their record's class as they are unpacked, so no join is
+    needed; grouped by (prediction, feature), combined map-side.
     """
     audit = audit_log(spark, data_dir)
-    elements = attributions.explode_attributions(audit).where(
+    elements = attributions.explode_attributions(audit, keep=["prediction"]).where(
         F.col("feature").isNotNull() & F.col("shap_value").isNotNull())
-    joined = elements.join(audit.select("id", "prediction"), "id")
-    return joined.groupBy("prediction", "feature").agg(
+    return elements.groupBy("prediction", "feature").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.avg(F.abs("shap_value")).alias("mean_abs_shap"),
         F.avg("shap_value").alias("mean_shap"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtriage.functions.text import UNICODE_SPACE_CLASS as _WS
 from flowtriage.operators import cleaning, sampling
-from flowtriage.session import run_folder
+from flowtriage.session import checkpoint_root, run_folder
 from flowtriage.sources import capture_csv, splits as split_store
 from flowtriage.sources.tables import read_table
 
@@ -62,7 +62,10 @@ def prepare_flow_splits(spark: SparkSession, data_dir: str, out_dir: str | None
     replaces earlier output; the result is read back from it.
     """
     lines = capture_lines(spark, data_dir)
-    parsed = capture_csv.read_flow_csv(lines).drop("file_name", "line_no")
+    # Parsed once and checkpointed: the report, the class counts and the
+    # split all read it instead of parsing every line again.
+    checkpoint_root(spark)
+    parsed = capture_csv.read_flow_csv(lines).drop("file_name", "line_no").checkpoint(eager=True)
     report = cleaning.cleaning_report(parsed).first()
     log.info("rows in %d, duplicates removed %d, non-finite rows removed %d, clean rows %d",
              report.input_rows, report.duplicates_removed, report.non_finite_removed, report.clean_rows)
