@@ -59,7 +59,8 @@ def prepare_flow_splits(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse every capture file, clean, split 80/20 by class and write both splits.
 
     Logs the cleaning counts and the class distribution.  The split table
-    replaces earlier output; the result is read back from it.
+    replaces earlier output; the result is read back from it.  A class with
+    a single row follows the quota rule instead of failing the job.
     """
     lines = capture_lines(spark, data_dir)
     # Parsed once and checkpointed: the report, the class counts and the
@@ -73,7 +74,10 @@ def prepare_flow_splits(spark: SparkSession, data_dir: str, out_dir: str | None
     for r in cleaning.label_distribution(clean).orderBy("rank").collect():
         log.info("class %s: %d flows", r.label, r.flows)
     target = out_dir or run_folder(spark, "prepared_splits")
-    split_store.write_splits(sampling.stratified_split(clean, test_share, seed), target)
+    # Raw captures can carry a rare label spelling seen once; it is kept and
+    # split by the quota rule rather than failing the whole job.
+    split_store.write_splits(sampling.stratified_split(clean, test_share, seed,
+                                                       single_row_classes="keep"), target)
     return split_store.read_splits(spark, target).select(*parsed.columns, "split")
 
 
