@@ -107,16 +107,30 @@ def max_audit_id(*logs: DataFrame) -> int:
 
 def run_detection(spark: SparkSession, model: trees.TreeEnsemble, parsed: DataFrame,
                   results_dir: str, store: AuditStore, batch: str,
-                  existing_log: DataFrame | None = None, factory=narrative.TemplateNarrator) -> DataFrame:
+                  existing_log: DataFrame | None = None, factory=narrative.TemplateNarrator,
+                  first_id_after: int | None = None, check_history: bool = True) -> DataFrame:
     """Detect, persist the detections, then append audit records for scored
-    requests not audited before.  Rerunning a batch replaces its own output."""
+    requests not audited before.  Rerunning a batch replaces its own output.
+
+    With ``check_history`` every earlier audit record is consulted, so
+    re-submitting requests audits nothing twice.  A caller that already
+    guarantees each request arrives once (the streaming job keeps that in
+    its state) turns it off and passes ``first_id_after``, so a batch only
+    reads itself.
+    """
     batch_dir = os.path.join(results_dir, f"batch={batch}")
     detect(model, parsed, factory).write.mode("overwrite").parquet(batch_dir)
     detections = spark.read.parquet(batch_dir)
-    earlier = store.read(exclude_batch=batch)
-    fresh = detections.join(earlier.select("request_id"), "request_id", "left_anti")
-    logs = [earlier] + ([existing_log] if existing_log is not None else [])
-    records = audit_records(fresh, model.model_version, max_audit_id(*logs))
+    if check_history:
+        earlier = store.read(exclude_batch=batch)
+        fresh = detections.join(earlier.select("request_id"), "request_id", "left_anti")
+        logs = [earlier] + ([existing_log] if existing_log is not None else [])
+        start = max_audit_id(*logs) if first_id_after is None else first_id_after
+    else:
+        fresh = detections
+        start = first_id_after if first_id_after is not None else max_audit_id(
+            store.read(exclude_batch=batch), *([existing_log] if existing_log is not None else []))
+    records = audit_records(fresh, model.model_version, start)
     store.append(records, batch)
     return detections
 

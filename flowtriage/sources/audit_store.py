@@ -58,3 +58,31 @@ class AuditStore:
 
     def batch(self, batch: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.path, f"batch={batch}"))
+
+    def committed_batches(self) -> list[str]:
+        """Names of the committed batch folders (file listing only)."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(name[len("batch="):])
+        return sorted(out)
+
+    def last_id_before(self, batch: str) -> int:
+        """Largest id written by the batches named before ``batch`` in order.
+
+        Ids only grow from batch to batch, so the newest earlier batch that
+        holds records has the largest id: only that batch is read, not the
+        whole history.
+        """
+        for name in reversed([b for b in self.committed_batches() if b < batch]):
+            value = self.batch(name).agg(F.max("id")).first()[0]
+            if value is not None:
+                return int(value)
+        return 0

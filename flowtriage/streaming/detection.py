@@ -11,6 +11,13 @@ audited as they arrive.
 * Each micro-batch runs the batch detection chain in ``foreachBatch`` and
   writes its detections and audit records to ``batch=<epoch>`` folders with
   overwrite, so a replayed epoch replaces its own output.
+* A micro-batch reads only itself: uniqueness comes from the state, and the
+  next audit id from the newest earlier epoch's records (ids grow with the
+  epochs) and the existing log's largest id, read once at start.
+* ``dedup_horizon`` (for example ``"2 days"``) bounds the state with a
+  watermark on ``received_at`` for feeds whose redeliveries are known to
+  arrive within that time; requests later than the watermark are then
+  dropped, so it is off by default.
 """
 
 from __future__ import annotations
@@ -45,7 +52,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 def start_detection_stream(spark: SparkSession, requests: DataFrame, model, work_dir: str,
                            existing_log: DataFrame | None = None,
-                           factory=narrative.TemplateNarrator, available_now: bool = True):
+                           factory=narrative.TemplateNarrator, available_now: bool = True,
+                           dedup_horizon: str | None = None):
     """Start the streaming query; returns the ``StreamingQuery``.
 
     Detections go to ``work_dir/results``, audit records to
@@ -53,13 +61,21 @@ def start_detection_stream(spark: SparkSession, requests: DataFrame, model, work
     """
     store = AuditStore(spark, os.path.join(work_dir, "audit"))
     results = os.path.join(work_dir, "results")
+    base_id = detection.max_audit_id(existing_log) if existing_log is not None else 0
 
     def process(batch: DataFrame, epoch: int) -> None:
+        name = f"s{epoch:012d}"
         parsed = req.parse_requests(batch, dedup=False)
-        detection.run_detection(spark, model, parsed, results, store, f"s{epoch:012d}",
-                                existing_log=existing_log, factory=factory)
+        start = max(base_id, store.last_id_before(name))
+        detection.run_detection(spark, model, parsed, results, store, name, factory=factory,
+                                first_id_after=start, check_history=False)
 
-    writer = (requests.dropDuplicates(["request_id"]).writeStream
+    if dedup_horizon:
+        unique = (requests.withWatermark("received_at", dedup_horizon)
+                  .dropDuplicatesWithinWatermark(["request_id"]))
+    else:
+        unique = requests.dropDuplicates(["request_id"])
+    writer = (unique.writeStream
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
               .foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

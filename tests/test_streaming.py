@@ -39,6 +39,8 @@ def test_detection_stream_equals_batch(spark, odd):
     valid = want.where("error IS NULL").count()
     assert audited.count() == valid
     assert audited.select("request_id").distinct().count() == valid
+    start = existing.agg(F.max("id")).first()[0] or 0
+    assert sorted(r.id for r in audited.select("id").collect()) == list(range(start + 1, start + 1 + valid))
     # Restarting on the same checkpoint with nothing new adds nothing.
     q = stream_detection.start_detection_stream(spark, stream, model, os.path.join(work, "out"),
                                                 existing_log=existing)
