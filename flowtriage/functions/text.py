@@ -30,19 +30,33 @@ def strip_unicode_space(col: Column) -> Column:
     return F.btrim(col, F.lit(UNICODE_SPACE_CHARS))
 
 
+def _shortest_scientific(x: Column) -> Column:
+    """``d.dddE[-]X`` with the fewest significant digits that read back as ``x``.
+
+    The correctly rounded 15-digit form, without trailing zeros, is the
+    shortest whenever 15 digits suffice; otherwise 16 or 17 digits are
+    tried.  ``format_number`` rounds the exact binary value, unlike Java's
+    double-to-text, which is not always shortest before Java 19.
+    """
+    forms = [F.call_function("format_number", x, F.lit("0." + "#" * (p - 1) + "E0"))
+             for p in (15, 16, 17)]
+    out = forms[2]
+    for form in reversed(forms[:2]):
+        out = F.when(form.try_cast("double") == x, form).otherwise(out)
+    return out
+
+
 def python_float_text(col: Column) -> Column:
     """Print a double the way Python's ``repr(float)`` does.
 
-    Spark prints doubles like Java (``1.0E-4``, ``1.2345678E7``).  Python uses
-    the same shortest digits but writes positional notation for decimal
-    exponents from -4 to 15 and ``1e-05``-style scientific notation outside
-    it.  The digits are taken from Spark's text and re-laid out.
+    Takes the shortest round-tripping digits and lays them out as Python
+    does: positional notation for decimal exponents from -4 to 15, otherwise
+    ``1e-05``-style scientific notation.
     """
-    s = col.cast("string")
-    neg = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    body = F.regexp_replace(s, "^-", "")
-    mantissa = F.regexp_extract(body, r"^([0-9.]+)E", 1)
-    exp = F.regexp_extract(body, r"E(-?[0-9]+)$", 1).cast("int")
+    sci = _shortest_scientific(col)
+    neg = F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_extract(sci, r"^-?([0-9.]+)E", 1)
+    exp = F.regexp_extract(sci, r"E(-?[0-9]+)$", 1).cast("int")
     digits_raw = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
     digits = F.when(digits_raw == "", F.lit("0")).otherwise(digits_raw)
     ndig = F.length(digits)
@@ -61,12 +75,10 @@ def python_float_text(col: Column) -> Column:
         F.lpad(F.abs(exp).cast("string"), 2, "0"),
     )
     laid_out = F.when((exp >= -4) & (exp < 16), positional).otherwise(scientific)
-    special = (F.when(s == "NaN", F.lit("nan"))
-               .when(s == "Infinity", F.lit("inf"))
-               .when(s == "-Infinity", F.lit("-inf")))
     return (F.when(col.isNull(), F.lit(None).cast("string"))
-            .when(special.isNotNull(), special)
-            .when(~s.contains("E"), s)
+            .when(F.isnan(col), F.lit("nan"))
+            .when(col == F.lit(float("inf")), F.lit("inf"))
+            .when(col == F.lit(float("-inf")), F.lit("-inf"))
             .otherwise(F.concat(neg, laid_out)))
 
 
