@@ -144,3 +144,16 @@ def test_detection_batch_and_audit(spark, data_root, folder):
     detection.run_detection(spark, model, parsed, os.path.join(work, "results"), store, "b1",
                             existing_log=existing)
     assert store.read().count() == len(valid)
+
+
+def test_large_models_score_in_python_batches(spark, sf001, monkeypatch):
+    model = detection.load_model(spark, sf001)
+    aligned = req.align_features(detection.valid_requests(spark, sf001), model.feature_names)
+    want = {r.request_id: (r.prediction, r.confidence)
+            for r in trees.score_columns(model, aligned).collect()}
+    monkeypatch.setattr(trees, "EXPRESSION_NODE_LIMIT", 0)
+    got = {r.request_id: (r.prediction, r.confidence)
+           for r in trees.score_columns(model, aligned).collect()}
+    assert got.keys() == want.keys()
+    for k, (p, c) in want.items():
+        assert got[k][0] == p and got[k][1] == pytest.approx(c, rel=1e-12)
