@@ -47,7 +47,8 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the detection chain ----------------------------------------------------
 
 def explain_requests(model: trees.TreeEnsemble, parsed: DataFrame,
-                     keep: tuple[str, ...] = ("request_id", "received_at", "source_ip")) -> DataFrame:
+                     keep: tuple[str, ...] = ("request_id", "received_at", "source_ip"),
+                     derive_missing: bool = False) -> DataFrame:
     """Align, score and explain requests: adds prediction, confidence,
     ``__class_idx``, base_value and shap_values.
 
@@ -56,7 +57,8 @@ def explain_requests(model: trees.TreeEnsemble, parsed: DataFrame,
     """
     valid = F.col("valid") if "valid" in parsed.columns else F.lit(True)
     extra = [c for c in ("valid", "reason") if c in parsed.columns and c not in keep]
-    aligned = req.align_features(parsed, model.feature_names, keep=[*keep, *extra])
+    aligned = req.align_features(parsed, model.feature_names, keep=[*keep, *extra],
+                                 derive_missing=derive_missing)
     scored = trees.score_columns(model, aligned)
     masked = scored.withColumns({c: F.when(valid, F.col(c)) for c in
                                  ("__class_idx", "prediction", "confidence")})
@@ -64,13 +66,15 @@ def explain_requests(model: trees.TreeEnsemble, parsed: DataFrame,
 
 
 def detect(model: trees.TreeEnsemble, parsed: DataFrame, factory=narrative.TemplateNarrator,
-           salt: str | None = None) -> DataFrame:
+           salt: str | None = None, derive_missing: bool = False) -> DataFrame:
     """Detections for parsed requests: one row per request, in one pass.
 
     Invalid requests get their validation failure in ``error`` and nulls
     elsewhere.  Carries ``received_at`` and ``ip_hash`` for the audit write.
+    Requests are scored as sent (absent features count 0) unless
+    ``derive_missing`` fills absent ratio features from the raw measures.
     """
-    explained = explain_requests(model, parsed)
+    explained = explain_requests(model, parsed, derive_missing=derive_missing)
     valid = F.col("valid")
     top = attributions.top_attributions(F.col("shap_values"), model.feature_names)
     tech = intel.technique_for(F.col("prediction"))

@@ -4,8 +4,9 @@ stream in.
 The only state is a snapshot of the 200 newest records.  Each micro-batch
 takes its own newest 200 (a distributed top-k), merges them with the
 previous snapshot (at most 400 rows), keeps the newest 200 and writes them
-as ``snapshot/batch=<epoch>``, then writes the figures computed from that
-snapshot as ``figures/batch=<epoch>``.  A record arriving after newer ones
+as ``snapshot/batch=<epoch>``, then writes the figures, the threat feed and
+the latest threat computed from that snapshot as ``figures/``, ``feed/``
+and ``latest/batch=<epoch>``.  A record arriving after newer ones
 still lands in the right place, because the merge orders by the time the
 record denotes, not by arrival.  After a restart the newest snapshot of an
 earlier epoch is the starting point; a replayed epoch overwrites its own
@@ -54,8 +55,13 @@ def start_monitor_stream(spark: SparkSession, audit_stream: DataFrame, work_dir:
             newest = ops.newest(prev.unionByName(newest), window).select(*columns)
         target = os.path.join(snapshots, f"batch={epoch}")
         newest.write.mode("overwrite").parquet(target)
-        ops.dashboard_snapshot(spark.read.parquet(target)).write.mode("overwrite").parquet(
+        snapshot = spark.read.parquet(target)
+        ops.dashboard_snapshot(snapshot).write.mode("overwrite").parquet(
             os.path.join(figures, f"batch={epoch}"))
+        ops.threat_feed(snapshot).write.mode("overwrite").parquet(
+            os.path.join(work_dir, "feed", f"batch={epoch}"))
+        ops.latest_threat(snapshot).write.mode("overwrite").parquet(
+            os.path.join(work_dir, "latest", f"batch={epoch}"))
 
     writer = (audit_stream.writeStream
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))

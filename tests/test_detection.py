@@ -157,3 +157,22 @@ def test_large_models_score_in_python_batches(spark, sf001, monkeypatch):
     assert got.keys() == want.keys()
     for k, (p, c) in want.items():
         assert got[k][0] == p and got[k][1] == pytest.approx(c, rel=1e-12)
+
+
+def test_derived_features_can_be_filled_in(spark):
+    # Made-up request: raw measures only, no derived features.
+    body = ('{"features": {"total_fwd_packets": 3, "total_backward_packets": 1, '
+            '"flow_duration": 0, "total_length_of_fwd_packets": 10, '
+            '"total_length_of_bwd_packets": 0, "pkt_rate": 7.5}}')
+    df = spark.createDataFrame([(1, body)], "request_id long, body string") \
+        .withColumn("received_at", F.current_timestamp())
+    names = ["total_fwd_packets", "total_backward_packets", "flow_duration",
+             "total_length_of_fwd_packets", "total_length_of_bwd_packets",
+             "fwd_bwd_ratio", "fwd_bytes_ratio", "pkt_rate"]
+    parsed = req.parse_requests(df)
+    plain = req.align_features(parsed, names).first()
+    assert (plain.fwd_bwd_ratio, plain.fwd_bytes_ratio, plain.pkt_rate) == (0.0, 0.0, 7.5)
+    filled = req.align_features(parsed, names, derive_missing=True).first()
+    assert filled.fwd_bwd_ratio == pytest.approx(0.75)
+    assert filled.fwd_bytes_ratio == pytest.approx(1.0)
+    assert filled.pkt_rate == 7.5

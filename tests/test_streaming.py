@@ -64,3 +64,12 @@ def test_stream_jobs_on_table(spark, sf001):
     assert monitoring.monitor_audit_stream(spark, sf001).count() == 1
     out = stream_detection.detect_requests_stream(spark, sf001)
     assert out.count() == out.select("request_id").distinct().count()
+
+
+def test_monitor_stream_writes_feed_and_latest(spark, sf001):
+    work = run_folder(spark, "monitor-feed")
+    monitoring.monitor_audit_stream(spark, sf001, work_dir=work).collect()
+    feed = spark.read.parquet(os.path.join(work, "feed"))
+    assert feed.where("prediction = 'BENIGN'").count() == 0
+    assert spark.read.parquet(os.path.join(work, "latest")).count() <= monitoring._epochs(
+        spark, os.path.join(work, "latest")).__len__()
