@@ -231,10 +231,15 @@ def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def detect_requests_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          factory=narrative.TemplateNarrator) -> DataFrame:
-    """Validate, score, explain, enrich, narrate and audit a table of requests."""
+                          factory=narrative.TemplateNarrator,
+                          bundle_path: str | None = None) -> DataFrame:
+    """Validate, score, explain, enrich, narrate and audit a table of requests.
+
+    The model is the exported node table of the data folder, or a saved
+    bundle (for example one written by a training job) when given.
+    """
     work = work_dir or run_folder(spark, "detection")
-    model = load_model(spark, data_dir)
+    model = model_store.load_bundle(spark, bundle_path) if bundle_path else load_model(spark, data_dir)
     store = AuditStore(spark, os.path.join(work, "audit"))
     detections = run_detection(spark, model, parsed_requests(spark, data_dir),
                                os.path.join(work, "results"), store, "b" + uuid.uuid4().hex,

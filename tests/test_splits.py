@@ -2,6 +2,7 @@ import collections
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from flowtriage.operators import sampling
@@ -98,3 +99,25 @@ def test_engineer_flow_features(spark, sf001):
         [tuple(r) for r in out.drop("split").collect()])
     train = splits.read_splits(spark, sf001)
     assert set(r.split for r in train.select("split").distinct().collect()) == {"train"}
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["BENIGN", "Bot", "DDoS", "PortScan"]),
+                          st.integers(min_value=0, max_value=6)),
+                min_size=8, max_size=60))
+def test_split_quotas_hold_for_any_mix(spark, rows):
+    # Made-up rows: few distinct values, so many rows are copies.
+    counts = collections.Counter(l for l, _ in rows)
+    if min(counts.values()) < 2:
+        return
+    df = spark.createDataFrame(rows, "label string, v int")
+    out = sampling.stratified_split(df).collect()
+    assert collections.Counter((r.label, r.v) for r in out) == collections.Counter(rows)
+    n = len(rows)
+    t = (n + 4) // 5
+    test = collections.Counter(r.label for r in out if r.split == "test")
+    assert sum(test.values()) == t
+    for label, c in counts.items():
+        assert c * t // n <= test[label] <= c * t // n + 1
+        assert test[label] < c
