@@ -154,6 +154,15 @@ def quarantine_bad_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(target)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected requests per hour of arrival and reason, with how many
+    distinct sources sent them (by pseudonym), to spot broken senders."""
+    bad = parsed_requests(spark, data_dir).where(~F.col("valid"))
+    return (bad.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "reason")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct(pseudonym(F.col("source_ip"))).alias("sources")))
+
+
 def pseudonymize_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudonym of every request's source address."""
     parsed = parsed_requests(spark, data_dir).where(F.col("source_ip").isNotNull())
@@ -377,3 +386,9 @@ names AS (SELECT DISTINCT class_idx, class_name FROM n)
 SELECT c.flow_id, c.source_ip, c.timestamp, c.label, names.class_name AS prediction, s.confidence
 FROM c JOIN s ON s.rid = c.rid JOIN names ON names.class_idx = s.best
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', received_at) AS hour, reason, count(*) AS requests,
+       count(DISTINCT substr(sha256(source_ip), 1, 16)) AS sources
+FROM ({_REASONED}) r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("align_features", detection.ALIGN_FEATURES_SQL),
     ("assign_audit_ids", detection.ASSIGN_AUDIT_IDS_SQL),
     ("score_flows", detection.SCORE_FLOWS_SQL),
+    ("quarantine_summary", detection.QUARANTINE_SUMMARY_SQL),
 ]
 
 
