@@ -94,9 +94,10 @@ def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
     Keeps ``file_name`` and ``line_no``; every data line that is not empty
     gives one row, repeats included.  Fails when there is no line at all.
     """
-    ensure_not_empty(lines)
     positions = header_positions(lines, fields)
     n_files = positions.count()
+    if n_files == 0:
+        ensure_not_empty(lines)
     if n_files <= BROADCAST_HEADER_LIMIT:
         positions = F.broadcast(positions)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
