@@ -234,3 +234,14 @@ def technique_trend(audit: DataFrame) -> DataFrame:
         F.sum("high").cast("long").alias("high_severity"),
         F.count("ip_hash").alias("sources"),
         (F.sum("conf_sum") / F.sum("n")).alias("mean_confidence"))
+
+
+def source_technique_profile(audit: DataFrame) -> DataFrame:
+    """Per pseudonymous source and detected technique: detections, mean
+    confidence and the first and last sighting, for analyst follow-up.
+    Grouped with map-side combining, so a hot source costs one row per task
+    before the shuffle."""
+    rows = with_instant(audit).where(F.col("technique_id").isNotNull())
+    return rows.groupBy("ip_hash", "technique_id").agg(
+        F.count(F.lit(1)).alias("detections"), F.avg("confidence").alias("mean_confidence"),
+        F.min("__instant").alias("first_seen"), F.max("__instant").alias("last_seen"))

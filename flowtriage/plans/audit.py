@@ -88,6 +88,11 @@ def technique_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.technique_trend(audit_log(spark, data_dir))
 
 
+def source_technique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Techniques detected from each pseudonymous source, with first and last sighting."""
+    return ops.source_technique_profile(audit_log(spark, data_dir))
+
+
 def explode_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-feature element of each record."""
     return attributions.explode_attributions(audit_log(spark, data_dir))
@@ -316,3 +321,9 @@ SELECT date_trunc('hour', {_INSTANT}) AS hour, technique_id, count(*) AS detecti
        count(DISTINCT ip_hash) AS sources, avg(confidence) AS mean_confidence
 FROM audit_log WHERE technique_id IS NOT NULL GROUP BY 1, 2
 """
+
+SOURCE_TECHNIQUE_PROFILE_SQL = f"""
+SELECT ip_hash, technique_id, count(*) AS detections, avg(confidence) AS mean_confidence,
+       min({_INSTANT}) AS first_seen, max({_INSTANT}) AS last_seen
+FROM audit_log WHERE technique_id IS NOT NULL GROUP BY ip_hash, technique_id
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("audit_privacy_check", audit.AUDIT_PRIVACY_CHECK_SQL),
     ("explode_attributions", audit.EXPLODE_ATTRIBUTIONS_SQL),
     ("attribution_feature_summary", audit.ATTRIBUTION_FEATURE_SUMMARY_SQL),
+    ("source_technique_profile", audit.SOURCE_TECHNIQUE_PROFILE_SQL),
 ]
 
 
