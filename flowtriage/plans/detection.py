@@ -163,6 +163,18 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct(pseudonym(F.col("source_ip"))).alias("sources")))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each model feature between the clean captured
+    flows (the training population) and the valid detection requests."""
+    from flowtriage.operators import drift
+    model = load_model(spark, data_dir)
+    reference = features.add_derived_features(clean_rows(spark, data_dir))
+    current = req.align_features(valid_requests(spark, data_dir), model.feature_names)
+    rows = drift.feature_drift(reference, current, model.feature_names)
+    return spark.createDataFrame(rows, "feature string, psi double, reference_rows long, "
+                                       "current_rows long, status string")
+
+
 def pseudonymize_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudonym of every request's source address."""
     parsed = parsed_requests(spark, data_dir).where(F.col("source_ip").isNotNull())
