@@ -20,6 +20,9 @@ AUDIT_COLUMNS = ["id", "timestamp", "ip_hash", "prediction", "confidence", "tech
                  "tactic", "top_features", "model_version"]
 WINDOW_SIZE = 200
 FEED_SIZE = 50
+# Above this many rows a top-k is no longer merged on one task: the rows are
+# numbered by a distributed sort instead.
+SINGLE_TASK_TOP_K = 100_000
 
 def _newest_first():
     return [F.col("__instant").desc_nulls_last(), F.col("id").desc()]
@@ -43,14 +46,16 @@ def _rank_small(df: DataFrame) -> DataFrame:
 def recent_audit(audit: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` newest records, all columns, with their 1-based rank.
 
-    A negative limit means every record; the ranking is then distributed
-    rather than run in one task.
+    A negative limit means every record.  Large limits (and no limit) are
+    ranked with a distributed sort rather than merged in one task.
     """
-    if limit >= 0:
+    if 0 <= limit <= SINGLE_TASK_TOP_K:
         ranked = _rank_small(newest(audit, limit))
     else:
         ranked = number_rows(with_instant(audit), _newest_first(), "rank").withColumn(
             "rank", F.col("rank").cast("int"))
+        if limit >= 0:
+            ranked = ranked.where(F.col("rank") <= F.lit(limit))
     return ranked.select("rank", *AUDIT_COLUMNS)
 
 

@@ -27,3 +27,11 @@ def test_recent_audit_without_limit_ranks_every_record(spark, odd):
         'SELECT row_number() OVER (ORDER BY CAST("timestamp" AS TIMESTAMPTZ) DESC, id DESC), id '
         "FROM audit_log").fetchall()
     assert sorted(got) == sorted(want)
+
+
+def test_large_limits_use_the_distributed_ranking(spark, odd, monkeypatch):
+    log = audit.audit_log(spark, odd)
+    small = {(r["rank"], r.id) for r in audit_ops.recent_audit(log, limit=150).collect()}
+    monkeypatch.setattr(audit_ops, "SINGLE_TASK_TOP_K", 10)
+    large = {(r["rank"], r.id) for r in audit_ops.recent_audit(log, limit=150).collect()}
+    assert small == large and len(small) == 150
