@@ -404,3 +404,15 @@ SELECT date_trunc('hour', received_at) AS hour, reason, count(*) AS requests,
        count(DISTINCT substr(sha256(source_ip), 1, 16)) AS sources
 FROM ({_REASONED}) r WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+MODEL_BUNDLE_SQL = """
+SELECT n.model_version,
+       (SELECT list(feature_name ORDER BY position) FROM model_features f
+        WHERE f.model_version = n.model_version) AS feature_names,
+       (SELECT list(class_name ORDER BY class_idx)
+        FROM (SELECT DISTINCT class_idx, class_name FROM tree_nodes t
+              WHERE t.model_version = n.model_version) c) AS class_names,
+       count(DISTINCT tree_id) AS n_trees, count(*) AS n_nodes,
+       count(*) FILTER (WHERE feature_idx IS NULL) AS n_leaves
+FROM tree_nodes n GROUP BY n.model_version
+"""

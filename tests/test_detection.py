@@ -21,6 +21,7 @@ CASES = [
     ("assign_audit_ids", detection.ASSIGN_AUDIT_IDS_SQL),
     ("score_flows", detection.SCORE_FLOWS_SQL),
     ("quarantine_summary", detection.QUARANTINE_SUMMARY_SQL),
+    ("model_bundle", detection.MODEL_BUNDLE_SQL),
 ]
 
 
