@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, functions as F
 
 
 def audit_instant(text: Column) -> Column:
     """The instant an ISO-8601 audit timestamp denotes (``+00:00`` offsets,
     optional fraction).  Unparsable text gives null rather than failing."""
     return text.try_cast("timestamp")
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding the instant ``ts``, whatever the
+    session time zone (``date_trunc`` would use the session zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

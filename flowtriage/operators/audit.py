@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from flowtriage.functions.alerts import is_threat, severity
 from flowtriage.functions.text import format_decimal
-from flowtriage.functions.timecols import audit_instant
+from flowtriage.functions.timecols import audit_instant, utc_hour
 from flowtriage.operators.ordering import number_rows
 
 AUDIT_COLUMNS = ["id", "timestamp", "ip_hash", "prediction", "confidence", "technique_id",
@@ -229,7 +229,7 @@ def technique_trend(audit: DataFrame) -> DataFrame:
     a busy hour or a hot source shrinks before the shuffle.
     """
     rows = (with_instant(audit).where(F.col("technique_id").isNotNull())
-            .withColumn("hour", F.date_trunc("hour", F.col("__instant"))))
+            .withColumn("hour", utc_hour(F.col("__instant"))))
     high = F.col("confidence") > F.lit(0.9)
     per_source = rows.groupBy("hour", "technique_id", "ip_hash").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(high).alias("high"),

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtriage.functions.privacy import pseudonymize_ip as pseudonym
+from flowtriage.functions.timecols import utc_hour
 from flowtriage.operators import attributions, features, intel, narrative, shap, trees
 from flowtriage.operators import requests as req
 from flowtriage.operators.ordering import number_rows
@@ -158,7 +159,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per hour of arrival and reason, with how many
     distinct sources sent them (by pseudonym), to spot broken senders."""
     bad = parsed_requests(spark, data_dir).where(~F.col("valid"))
-    return (bad.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "reason")
+    return (bad.groupBy(utc_hour(F.col("received_at")).alias("hour"), "reason")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct(pseudonym(F.col("source_ip"))).alias("sources")))
 
