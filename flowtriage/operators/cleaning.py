@@ -117,3 +117,32 @@ def label_distribution(df: DataFrame, label_col: str = LABEL) -> DataFrame:
     counts = df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("flows"))
     order = Window.orderBy(F.col("flows").desc(), F.col("label").asc())
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def clean_with_report(df: DataFrame, label_col: str = LABEL,
+                      label_map: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean rows and the cleaning report from a single shuffle.
+
+    Rows are grouped by every column once (with their copy counts) and the
+    grouped table is checkpointed; the report sums over it and the clean
+    rows are its finite rows with labels normalised, exactly as
+    ``clean_flows`` gives them.
+    """
+    from flowtriage.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
+    finite = finite_row(grouped, df.columns)
+    report = grouped.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("input_rows"),
+        F.count(F.lit(1)).alias("__distinct"),
+        F.count_if(~finite).alias("non_finite_removed"),
+    ).select(
+        "input_rows",
+        (F.col("input_rows") - F.col("__distinct")).alias("duplicates_removed"),
+        "non_finite_removed",
+        (F.col("__distinct") - F.col("non_finite_removed")).alias("clean_rows"),
+    )
+    clean = (grouped.where(finite).select(*cols)
+             .transform(lambda d: normalize_labels(d, label_col, label_map)))
+    return clean, report

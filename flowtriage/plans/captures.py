@@ -67,10 +67,10 @@ def prepare_flow_splits(spark: SparkSession, data_dir: str, out_dir: str | None
     # split all read it instead of parsing every line again.
     checkpoint_root(spark)
     parsed = capture_csv.read_flow_csv(lines).drop("file_name", "line_no").checkpoint(eager=True)
-    report = cleaning.cleaning_report(parsed).first()
+    clean, report_df = cleaning.clean_with_report(parsed)
+    report = report_df.first()
     log.info("rows in %d, duplicates removed %d, non-finite rows removed %d, clean rows %d",
              report.input_rows, report.duplicates_removed, report.non_finite_removed, report.clean_rows)
-    clean = cleaning.clean_flows(parsed)
     for r in cleaning.label_distribution(clean).orderBy("rank").collect():
         log.info("class %s: %d flows", r.label, r.flows)
     target = out_dir or run_folder(spark, "prepared_splits")

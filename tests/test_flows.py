@@ -29,3 +29,12 @@ def test_flow_jobs_match_sql(spark, data_root, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
     df = getattr(flows, name)(spark, data_dir)
     assert_same_rows(df, sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_with_report_matches_both_queries(spark, data_root, folder):
+    from flowtriage.operators import cleaning
+    data_dir = os.path.join(data_root, folder)
+    clean, report = cleaning.clean_with_report(flows.flows(spark, data_dir))
+    assert_same_rows(clean, flows.CLEAN_FLOWS_SQL, data_dir)
+    assert_same_rows(report, flows.CLEANING_REPORT_SQL, data_dir)
