@@ -144,18 +144,21 @@ def dashboard_snapshot(audit: DataFrame, n: int = WINDOW_SIZE) -> DataFrame:
 def audit_technique_summary(audit: DataFrame) -> DataFrame:
     """Per technique: detections, distinct sources, mean confidence, first and last seen.
 
-    Pre-aggregated per (technique, source) with map-side combining, so a hot
-    pseudonym (such as that of 0.0.0.0) shrinks before it is shuffled.
+    The first aggregation groups by (technique, source, tactic) with only
+    numeric buffers, so it stays a hash aggregation combined map-side and a
+    hot pseudonym (such as that of 0.0.0.0) shrinks before the shuffle; the
+    smallest tactic text and the distinct sources are taken on that reduced
+    table.
     """
     rows = with_instant(audit).where(F.col("technique_id").isNotNull())
-    per_source = rows.groupBy("technique_id", "ip_hash").agg(
-        F.min("tactic").alias("tactic"), F.count(F.lit(1)).alias("n"),
+    per_source = rows.groupBy("technique_id", "ip_hash", "tactic").agg(
+        F.count(F.lit(1)).alias("n"),
         F.sum("confidence").alias("conf_sum"), F.count("confidence").alias("conf_n"),
         F.min("__instant").alias("first_seen"), F.max("__instant").alias("last_seen"))
     return per_source.groupBy("technique_id").agg(
         F.min("tactic").alias("tactic"),
         F.sum("n").cast("long").alias("detections"),
-        F.count("ip_hash").alias("sources"),
+        F.count_distinct("ip_hash").alias("sources"),
         (F.sum("conf_sum") / F.sum("conf_n")).alias("mean_confidence"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"))
