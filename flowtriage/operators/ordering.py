@@ -7,7 +7,8 @@ partition and tagged with ``monotonically_increasing_id`` (partition index in
 the high bits, position in the low bits).  The tagged rows are checkpointed
 so both uses below see the same partitioning, even after an executor loss.
 Per-partition counts (one row per partition, a size bounded by the partition
-count) give each partition's offset, which is broadcast back.
+count) give each partition's offset, which is broadcast back while the
+partition count stays below a limit, and joined otherwise.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from flowtriage.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 # Rows per range partition when the partition count is derived from the data.
 ROWS_PER_RANGE = 2_000_000
+# Offsets (one row per partition) are broadcast up to this many partitions.
+BROADCAST_OFFSETS_LIMIT = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
@@ -42,7 +45,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
         "__part",
         (F.sum("__cnt").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__before"))
-    numbered = tagged.withColumn("__part", part).join(F.broadcast(offsets), "__part", "left")
+    if n <= BROADCAST_OFFSETS_LIMIT:
+        offsets = F.broadcast(offsets)
+    numbered = tagged.withColumn("__part", part).join(offsets, "__part", "left")
     pos = (F.coalesce(F.col("__before"), F.lit(0)) + (F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)))
            + F.lit(start))
     return numbered.withColumn(name, pos.cast("long")).drop("__part", "__before", "__mid")
