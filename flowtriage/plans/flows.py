@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtriage.functions.text import UNICODE_SPACE_CLASS
 from flowtriage.operators import cleaning, features, intel
-from flowtriage.schema import FLOW_FIELDS, FLOW_COLUMNS, DERIVED_FEATURES
+from flowtriage.schema import FLOW_FIELDS, FLOW_COLUMNS
 from flowtriage.sources.tables import read_table
 
 
