@@ -197,9 +197,10 @@ def assign_audit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("request_id", "id", F.col("received_at").alias("timestamp"))
 
 
-def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted class and confidence of every clean flow under the exported model."""
-    model = load_model(spark, data_dir)
+def score_flows(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Predicted class and confidence of every clean flow under the exported
+    model (or under a saved bundle, such as a trained forest, when given)."""
+    model = model_store.load_bundle(spark, bundle_path) if bundle_path else load_model(spark, data_dir)
     flows = features.add_derived_features(clean_rows(spark, data_dir))
     scored = trees.score_columns(model, flows)
     return scored.select("flow_id", "source_ip", "timestamp", "label", "prediction", "confidence")
