@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import language_id
+from flowtriage.llm import language_id, token_store
+from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
 
@@ -19,3 +22,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train_language_chain(docs.where(~held_out()))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as a token store and read place, size and checksum of each back."""
+    return token_checksums(read_table(spark, data_dir, "documents"))
+
+
+def token_checksums(docs: DataFrame) -> DataFrame:
+    """Token store of ``docs`` in the shared work folder, read back as one row per document."""
+    path = run_folder(docs.sparkSession, "tokens")
+    token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = token_store.read_tokens(docs.sparkSession, path, token_store.ids_checksum, "long")
+    return found.withColumnRenamed("ids", "ids_crc32")
