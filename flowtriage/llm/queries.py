@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import language_id, token_store
+from flowtriage.llm import decontamination, language_id, source_mixing, token_store
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -35,3 +35,15 @@ def token_checksums(docs: DataFrame) -> DataFrame:
     token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     found = token_store.read_tokens(docs.sparkSession, path, token_store.ids_checksum, "long")
     return found.withColumnRenamed("ids", "ids_crc32")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that give benchmark items away, with the item and how much of it they hold."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a training run reads in which pass, with small sources passed up to twice."""
+    docs = read_table(spark, data_dir, "documents")
+    return source_mixing.mix_sources(docs).select("doc_id", "source", "epoch", "block", "place")
