@@ -19,7 +19,8 @@ _ESCAPE, _OUTSIDE = 61, 255
 
 
 def _widths(values: np.ndarray) -> np.ndarray:
-    return np.minimum(np.frexp(values.astype(np.float64))[1], _ESCAPE).astype(np.uint8)
+    exponents = (values.astype(np.float64).view(np.int64) >> 52) - 1022
+    return np.clip(exponents, 0, _ESCAPE).astype(np.uint8)
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +43,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             step = min(reach, count - reach)
             widest[:, :stride - step] = np.maximum(widest[:, :stride - step], widest[:, step:])
             reach += step
-        choice[widest[:, :BLOCK] <= WIDTHS[selector - 1]] = selector
+        choice = np.where(widest[:, :BLOCK] <= np.uint8(WIDTHS[selector - 1]), np.uint8(selector), choice)
     size = np.concatenate([[1], COUNTS])
     length = np.full(blocks, BLOCK)
     if blocks:

@@ -19,30 +19,31 @@ Other columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from flowtriage.llm import simple8b
 from flowtriage.llm.batches import text_slices
+from flowtriage.session import run_folder
 
-SLICE_BYTES = 8_000_000
 # Pieces of text whose ids a worker remembers; about 100 bytes each.
 REMEMBERED = 1_000_000
-# A run of letters and the ASCII punctuation behind it are tokenized apart anyway.
-_LETTERS_THEN_SIGNS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]+)")
+# ASCII signs behind a letter, up to white space, are tokenized apart from it anyway.
+_SIGNS = r"(\pL)([!-&(-/:-@\[-`{-~]+\s)"
 
 
 class WordEncoder:
-    """Ids of texts, for tokenizers that never join text across white space.
+    """Ids of texts, for lower-casing tokenizers that never join text across white space.
 
     Distinct words are tokenized once and remembered, as a corpus repeats them.
     """
@@ -52,33 +53,43 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix)
+                                   for i in range(self.tokenizer.get_vocab_size())])
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) + len(words) > REMEMBERED:
             self.known = {}
-        for first in range(0, len(pieces), 10_000):
-            some = pieces[first:first + 10_000]
-            for piece, got in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(got.ids, np.uint32).tobytes()
+        letters = [word for word in words if word.isalpha()]
+        # Words of letters end in one marked id each, so one call can encode them all.
+        got = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+        ids = np.array(got.ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(letters, (4 * ends).tolist()):
+                self.known[word] = packed[start:end]
+                start = end
+            words = [word for word in words if not word.isalpha()]
+        for word, got in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = array("I", got.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        # Lower case and a space before closing signs leave fewer distinct words and
+        # the same ids.  Only combining marks can make lower-casing ahead differ.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), _SIGNS, r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, r"\pM"), texts, plain))
         words = pc.list_flatten(split).dictionary_encode()
-        pieces = []
-        for word in words.dictionary.to_pylist():
-            if word.isascii():
-                word = word.lower()
-            match = None if word.isalpha() else _LETTERS_THEN_SIGNS.fullmatch(word)
-            pieces.append(match.groups() if match else (word, ""))
-        distinct = {p for pair in pieces for p in pair}
-        missing = distinct - self.known.keys()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [word for word in distinct if word not in self.known]
         if missing:
-            self._learn(list(missing))
-            if not distinct <= self.known.keys():
-                self._learn(list(distinct - self.known.keys()))
-        known = self.known
-        coded = [known[a] + known[b] for a, b in pieces]
+            before = self.known
+            self._learn(missing)
+            if self.known is not before:
+                self._learn([word for word in distinct if word not in self.known])
+        coded = [self.known[word] for word in distinct]
         flat = np.frombuffer(b"".join(coded), np.uint32)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         codes = np.asarray(words.indices)
@@ -113,7 +124,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         part, before = TaskContext.get().partitionId(), 0
         encoder = word_encoder(definition.value)
         for batch in batches:
-            for rows in text_slices(batch, limit=SLICE_BYTES):
+            for rows in text_slices(batch):
                 ids, lengths = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 words, blocks, escapes = simple8b.pack(ids)
@@ -136,11 +147,14 @@ def read_tokens(spark: SparkSession, path: str, value: Callable[[np.ndarray], ob
     """Documents of a store: ``key``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids``, or ``value(ids)`` of type ``value_type`` in their place."""
     store = spark.read.parquet(path)
-    # One row for each range partition, whatever the number of documents.
+    # One row for each range partition, written so that the planner knows how small it is
+    # and the packed ids need no shuffle to meet it.
     totals = store.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"),
                                                          lambda a, b: a + b)).alias("total"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("part", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("offset"))
+    folder = run_folder(spark, "token-starts")
+    totals.select("part", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("offset")).write.parquet(folder)
+    starts = spark.read.parquet(folder)
     kind = store.schema["keys"].dataType.elementType.simpleString()
     out_type = pa.list_(pa.int64())
 
