@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, run:
                   .join(sizes, "item").where(F.col("n") >= needed)
                   .select("doc", "item"))
 
-    suspects = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).distinct().join(
+    suspects = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(
         candidates.select("doc").distinct(), "doc", "left_semi")
     aligned = (_window_slots(suspects, "doc", "text").withColumnRenamed("key", "doc")
                .join(items, "hash").join(candidates, ["doc", "item"], "left_semi")
