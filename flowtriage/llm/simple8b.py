@@ -29,11 +29,9 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = -(-len(values) // BLOCK)
     stride = BLOCK + COUNTS[0]
     width = np.full((blocks, stride), _OUTSIDE, np.uint8)
-    padded = np.zeros((blocks, stride), np.uint64)
     flat = np.full(blocks * BLOCK, _OUTSIDE, np.uint8)
     flat[:len(values)] = _widths(values)
     width[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    padded[:, :BLOCK].flat[:len(values)] = values
     # choice[b, i]: selector of the fullest word that can start at value i.
     choice = np.zeros((blocks, BLOCK), np.uint8)
     widest, reach = width.copy(), 1
@@ -56,18 +54,16 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         marked[active, here] = True
         at[active] = here + size[choice[active, here]]
         active = active[at[active] < length[active]]
-    place = np.flatnonzero(marked)
-    selector, block = choice.ravel()[place], place // BLOCK
-    start = place + block * (stride - BLOCK)
-    source = padded.ravel()
+    start = np.flatnonzero(marked)
+    selector = choice.ravel()[start]
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in range(1, len(COUNTS) + 1):
         rows = np.flatnonzero(selector == s)
         for k in range(COUNTS[s - 1] if len(rows) else 0):
-            words[rows] |= source[start[rows] + k] << np.uint64(k * WIDTHS[s - 1])
+            words[rows] |= values[start[rows] + k] << np.uint64(k * WIDTHS[s - 1])
     escaped = np.flatnonzero(selector == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
-    return words, np.searchsorted(block, np.arange(blocks)), source[start[escaped]]
+    return words, np.searchsorted(start, np.arange(blocks) * BLOCK), values[start[escaped]]
 
 
 def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
