@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import decontamination, language_id, source_mixing, token_store
+from flowtriage.llm import decontamination, jaccard_join, language_id, source_mixing, token_store
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -47,3 +47,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run reads in which pass, with small sources passed up to twice."""
     docs = read_table(spark, data_dir, "documents")
     return source_mixing.mix_sources(docs).select("doc_id", "source", "epoch", "block", "place")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
