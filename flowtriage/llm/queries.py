@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import decontamination, jaccard_join, language_id, source_mixing, token_store
+from flowtriage.llm import (decontamination, jaccard_join, language_id, personal_data as personal_data_search,
+                            source_mixing, token_store)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -52,3 +53,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_search.find_personal_data(read_table(spark, data_dir, "documents"))
