@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowtriage.llm import (decontamination, jaccard_join, language_id, personal_data as personal_data_search,
-                            source_mixing, token_store)
+                            quality_rules, source_mixing, token_store)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -58,3 +58,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_search.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document, learned from the labelled documents that are not held out."""
+    path = run_folder(spark, "statistics")
+    quality_rules.text_statistics(read_table(spark, data_dir, "documents")).write.parquet(path)
+    found = spark.read.parquet(path)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality_rules.fit_rules(found.where(~held_out()).join(labels, "doc_id"))
+    return (found.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
