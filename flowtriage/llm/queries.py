@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowtriage.llm import (decontamination, jaccard_join, language_id, personal_data as personal_data_search,
-                            quality_rules, source_mixing, token_store)
+                            quality_rules, source_mixing, token_store, vector_search)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     model = quality_rules.fit_rules(found.where(~held_out()).join(labels, "doc_id"))
     return (found.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
