@@ -9,10 +9,8 @@ whatever global order the shingles are put in.  The job uses that three times:
 2. Candidates must also share early shingles under further, hashed orders.
 3. What is left is verified on the whole sets.
 
-Equal sets are one node from the start.  The sets behind a shingle are first compared
-in small chunks and with one set of the group; only sets that are then still in
-different components are compared across chunks.  So a large group of near copies costs
-a few comparisons for each copy, and no link between different components is missed.
+Equal sets are one node from the start, and large groups of near copies are linked with few
+comparisons (see ``grouping``).
 
 Shingles and sets are known by 64-bit hashes.
 
@@ -29,15 +27,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from flowtriage.llm.batches import text_slices
-from flowtriage.llm.components import connected_components
+from flowtriage.llm.grouping import similar_components
 from flowtriage.session import run_folder
 
 SHINGLE_WORDS = 5
-# Sets behind one shingle that are compared with each other at once.
-CHUNK = 16
 # Shingles whose frequency decides their place in the first order; the rest go by hash.
 RANKED_SHINGLES = 1 << 18
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -178,64 +174,25 @@ def similar_groups(docs: DataFrame, percent: int = 75, text: str = "text", key:
                      pa.array(np.diff(bounds)[owner].astype(np.int32)), pa.array(place.astype(np.int32))],
                     names=["shingle", "node", "n", "place"])
 
-    # Sets behind one shingle, in chunks; equal sets count once and shingles of one set fall away.
-    behind = Window.partitionBy("shingle").orderBy("node")
-    early = written(
-        docs.select("text").mapInArrow(prefixes, "shingle long, node long, n int, place int")
-        .withColumn("next", F.lead("node").over(behind))
-        .withColumn("hub", F.first(F.struct("node", "n", "place")).over(behind))
-        .withColumn("chunk", F.floor(F.row_number().over(behind) / CHUNK))
-        .where((F.col("next").isNull() | (F.col("next") != F.col("node")))
-               & (F.col("next").isNotNull() | (F.col("hub.node") != F.col("node"))))
-        .groupBy("shingle", "chunk")
-        .agg(F.first("hub").alias("hub"), F.collect_list(F.struct("node", "n", "place")).alias("members")), "early")
+    members = docs.select("text").mapInArrow(prefixes, "shingle long, node long, n int, place int").select(
+        F.col("shingle").alias("key"), F.struct("node", "n", "place").alias("m"))
 
     def possible(x: Column, y: Column) -> Column:
         """Whether sets that first meet at these places can still share enough."""
-        left = F.least(x["n"] - x["place"], y["n"] - y["place"])
-        return (x["node"] < y["node"]) & ((100 + percent) * left >= percent * (x["n"] + y["n"]))
-
-    pair = lambda x, y: F.struct(x["node"].alias("a"), y["node"].alias("b"))
-    inside = F.flatten(F.transform("members", lambda x: F.transform(
-        F.filter("members", lambda y: possible(x, y)), lambda y: pair(x, y))))
-    with_hub = F.transform(F.filter("members", lambda y: possible(F.col("hub"), y)), lambda y: pair(F.col("hub"), y))
-    first = written(early.select(F.explode(F.array_distinct(F.concat(inside, with_hub))).alias("p"))
-                    .select("p.*").distinct(), "first-pairs")
-
-    # Texts of the sets that may be compared, one document for each set.
-    several = early.where("chunk > 0").select("shingle").distinct()
-    met = (first.select(F.explode(F.array("a", "b")).alias("node"))
-           .union(early.join(several, "shingle", "left_semi").select(F.explode("members.node"))).distinct())
-    holders = sets.join(met, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    texts = written(docs.join(holders, "key").select("node", "text"), "texts")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch, "x"):
-                both = pa.concat_arrays([rows.column("x"), rows.column("y")]).dictionary_encode()
-                hashes, bounds = shingle_sets(both.dictionary)
-                one, other = np.asarray(both.indices).reshape(2, -1)
-                part = lambda i: hashes[bounds[i]:bounds[i + 1]]
-                keep = pa.array([_similar(part(i), part(j), percent) for i, j in zip(one, other)], pa.bool_())
-                yield rows.select(["a", "b"]).filter(keep)
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        return written(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
-                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
-                       .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), name)
-
-    links = linked(first, "first-links")
-    # Where sets behind a shingle fill several chunks, those still apart are compared across chunks.
-    rows = (early.join(several, "shingle", "left_semi").select("shingle", F.explode("members").alias("m"))
-            .join(connected_components(links), F.col("m.node") == F.col("node"), "left")
-            .select("shingle", "m", F.coalesce("component", "m.node").alias("group")))
-    apart = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rows = written(rows.join(apart, "shingle", "left_semi"), "apart")
-    rest = (rows.join(rows.select("shingle", F.col("m").alias("o"), F.col("group").alias("other")), "shingle")
-            .where((F.col("group") != F.col("other")) & possible(F.col("m"), F.col("o")))
-            .select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(linked(rest, "other-links")))
+        return (100 + percent) * F.least(x["n"] - x["place"], y["n"] - y["place"]) >= percent * (x["n"] + y["n"])
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """The text of one document for each set."""
+        holders = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+        return docs.join(holders, "key")
+
+    def similar(one: pa.Array, other: pa.Array) -> list[bool]:
+        both = pa.concat_arrays([one, other]).dictionary_encode()
+        hashes, bounds = shingle_sets(both.dictionary)
+        part = lambda i: hashes[bounds[i]:bounds[i + 1]]
+        return [_similar(part(i), part(j), percent) for i, j in np.asarray(both.indices).reshape(2, -1).T]
+
+    groups = similar_components(members, possible, texts_of, similar, folder)
 
     # Sets without shingles are equal but link with nothing.
     placed = (sets.join(groups, "node", "left")

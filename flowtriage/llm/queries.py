@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import (decontamination, jaccard_join, language_id, personal_data as personal_data_search,
+from flowtriage.llm import (decontamination, fuzzy_lines, jaccard_join, language_id, personal_data as personal_data_search,
                             quality_rules, source_mixing, token_store, vector_search)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
@@ -74,3 +74,8 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, also with small changes."""
+    return fuzzy_lines.repeated_lines(read_table(spark, data_dir, "documents"))
