@@ -249,3 +249,20 @@ def identify_languages(docs: DataFrame, model: WordChain, text: str = "text",
 
     return (narrow.mapInArrow(predict, f"key {kind}, lang_pred string, score double")
             .withColumnRenamed("key", key))
+
+
+def with_language(docs: DataFrame, model: WordChain, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` with column ``lang`` set to the predicted language; all other columns as they are."""
+    if not model.languages:
+        return docs.withColumn(lang, F.lit(UNKNOWN))
+    columns = docs.columns
+    docs = docs.withColumn(lang, F.lit(None).cast("string"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text):
+                names, _ = label_texts(shared.value, part.column(text))
+                yield part.set_column(part.schema.get_field_index(lang), lang, pa.array(names, pa.string()))
+
+    return docs.mapInArrow(predict, docs.schema).select(*columns)
