@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowtriage.llm import (decontamination, fuzzy_lines, jaccard_join, language_id, personal_data as personal_data_search,
-                            quality_rules, source_mixing, token_store, vector_search)
+                            quality_rules, source_mixing, suffix_dedup, token_store, vector_search)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus, also with small changes."""
     return fuzzy_lines.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that start earlier in the corpus, as sizes and digest."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
