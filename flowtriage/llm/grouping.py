@@ -23,12 +23,14 @@ CHUNK = 16
 
 def similar_components(members: DataFrame, possible: Callable[[Column, Column], Column],
                        texts_of: Callable[[DataFrame], DataFrame],
-                       similar: Callable[[pa.Array, pa.Array], list[bool]], folder: str) -> DataFrame:
+                       similar: Callable[[pa.Array, pa.Array], list[bool]], folder: str,
+                       enough: Callable[[Column, Column], Column] = lambda x, y: F.lit(1)) -> DataFrame:
     """``node`` and ``component`` for every node with a similar other one.
 
     ``members`` has a ``key`` and a struct ``m`` whose first field is ``node``; repeats are
     allowed.  ``possible`` is a cheap test of two such structs, ``similar`` the exact one of two columns
-    of texts, and ``texts_of`` gives ``node`` and ``text`` for a table of nodes.
+    of texts, and ``texts_of`` gives ``node`` and ``text`` for a table of nodes.  ``enough`` is the least
+    number of keys that similar nodes share.
     Intermediate tables are written below ``folder``.
     """
     spark = members.sparkSession
@@ -44,15 +46,23 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
         members.withColumn("after", F.lead("m.node").over(behind)).withColumn("hub", F.first("m").over(behind))
         .withColumn("chunk", F.floor(F.row_number().over(behind) / CHUNK))
         .where((after.isNull() | (after != node)) & (after.isNotNull() | (hub != node)))
-        .groupBy("key", "chunk").agg(F.first("hub").alias("hub"), F.collect_list("m").alias("members")), "chunks")
-
-    fits = lambda x, y: (x["node"] < y["node"]) & possible(x, y)
-    pair = lambda x, y: F.struct(x["node"].alias("a"), y["node"].alias("b"))
-    inside = F.flatten(F.transform("members", lambda x: F.transform(
-        F.filter("members", lambda y: fits(x, y)), lambda y: pair(x, y))))
-    with_hub = F.transform(F.filter("members", lambda y: fits(F.col("hub"), y)), lambda y: pair(F.col("hub"), y))
-    first = written(chunks.select(F.explode(F.array_distinct(F.concat(inside, with_hub))).alias("p"))
-                    .select("p.*").distinct(), "first-pairs")
+        .groupBy("key", "chunk").agg(
+            F.first("hub").alias("hub"), F.collect_list("m").alias("members"),
+            (F.col("chunk").eqNullSafe(0) & F.bool_or(after.isNull())).alias("whole")), "chunks")
+
+    def pairs(x: Column) -> Column:
+        """``x`` with each larger member, and whether the two pass the cheap test at this key."""
+        return F.transform(F.filter("members", lambda y: x["node"] < y["node"]), lambda y: F.struct(
+            x["node"].alias("a"), y["node"].alias("b"), possible(x, y).alias("fits"),
+            enough(x, y).cast("int").alias("least")))
+
+    # Shared keys can be counted unless one of them has several chunks.
+    found = F.when(F.col("whole"), F.flatten(F.transform("members", pairs))).otherwise(
+        F.array_distinct(F.concat(F.flatten(F.transform("members", pairs)), pairs(F.col("hub")))))
+    first = written(chunks.select("whole", F.explode(found).alias("p")).groupBy("p.a", "p.b")
+                    .agg(F.bool_or("p.fits").alias("fits"), F.bool_and("whole").alias("whole"),
+                         F.count("*").alias("keys"), F.max("p.least").alias("least"))
+                    .where("fits and (keys >= least or not whole)").select("a", "b"), "first-pairs")
 
     several = chunks.where("chunk > 0").select("key").distinct()
     met = (first.select(F.explode(F.array("a", "b")).alias("node"))
@@ -66,8 +76,9 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
                 yield rows.select(["a", "b"]).filter(keep)
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        return written(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
-                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+        # The smaller node, often shared by many pairs, is met last.
+        return written(pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+                       .join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
                        .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), name)
 
     links = linked(first, "first-links")
@@ -77,7 +88,8 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
     apart = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rows = written(rows.join(apart, "key", "left_semi"), "apart")
     rest = (rows.join(rows.select("key", F.col("m").alias("o"), F.col("group").alias("other")), "key")
-            .where((F.col("group") != F.col("other")) & fits(F.col("m"), F.col("o")))
+            .where((F.col("group") != F.col("other")) & (F.col("m.node") < F.col("o.node"))
+                   & possible(F.col("m"), F.col("o")))
             .select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     return connected_components(links.union(linked(rest, "other-links")))

@@ -181,6 +181,11 @@ def similar_groups(docs: DataFrame, percent: int = 75, text: str = "text", key:
         """Whether sets that first meet at these places can still share enough."""
         return (100 + percent) * F.least(x["n"] - x["place"], y["n"] - y["place"]) >= percent * (x["n"] + y["n"])
 
+    def enough(x: Column, y: Column) -> Column:
+        """How many of their first shingles similar sets share at least."""
+        shared = F.ceil(percent * (x["n"] + y["n"]) / (100 + percent))
+        return shared - F.ceil(percent * F.greatest(x["n"], y["n"]) / 100) + 1
+
     def texts_of(nodes: DataFrame) -> DataFrame:
         """The text of one document for each set."""
         holders = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
@@ -192,7 +197,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, text: str = "text", key:
         part = lambda i: hashes[bounds[i]:bounds[i + 1]]
         return [_similar(part(i), part(j), percent) for i, j in np.asarray(both.indices).reshape(2, -1).T]
 
-    groups = similar_components(members, possible, texts_of, similar, folder)
+    groups = similar_components(members, possible, texts_of, similar, folder, enough)
 
     # Sets without shingles are equal but link with nothing.
     placed = (sets.join(groups, "node", "left")
