@@ -92,9 +92,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float |
     exponent = find_exponent(sizes, max_repeats, max_entropy)
     weight = F.when(F.col("tokens") > 0, F.pow(F.col("tokens").cast("double"), F.lit(exponent - 1)))
     least, norm = sizes.agg(F.min(weight), F.sum(weight * F.col("tokens"))).first()
-    scale = 1 / least if budget is None else budget / norm if norm else 1.0
-    if least is None:
-        scale = 1.0
+    scale = 1.0 if least is None else 1 / least if budget is None else budget / norm
     passes = F.coalesce(F.round(weight * scale, 9), F.lit(1.0))
     plan = sizes.select(F.col("source").alias("of"), F.floor(passes).alias("whole"),
                         ((passes - F.floor(passes)) * F.col("tokens")).alias("rest"))

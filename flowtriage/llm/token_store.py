@@ -39,7 +39,8 @@ from flowtriage.session import run_folder
 # Pieces of text whose ids a worker remembers; about 100 bytes each.
 REMEMBERED = 1_000_000
 # ASCII signs behind a letter, up to white space, are tokenized apart from it anyway.
-_SIGNS = r"(\pL)([!-&(-/:-@\[-`{-~]+\s)"
+# Closing brackets may end a special token, and an apostrophe a contraction.
+_SIGNS = r"(\pL)([!-&(-/:-=?-@\[\\^-`{-~]+\s)"
 
 
 class WordEncoder:
