@@ -193,7 +193,7 @@ def model_version_summary(audit: DataFrame) -> DataFrame:
 # Four dot-separated groups of 1-3 digits that are not part of a longer run
 # of digits and dots.
 IPV4_PATTERN = r"(^|[^0-9.])[0-9]{1,3}(\.[0-9]{1,3}){3}([^0-9.]|$)"
-HASH_PATTERN = r"^[0-9a-f]{16}$"
+HASH_PATTERN = r"^[0-9a-f]{16}\z"
 
 
 def audit_privacy_check(audit: DataFrame) -> DataFrame:
@@ -253,3 +253,25 @@ def source_technique_profile(audit: DataFrame) -> DataFrame:
     return rows.groupBy("ip_hash", "technique_id").agg(
         F.count(F.lit(1)).alias("detections"), F.avg("confidence").alias("mean_confidence"),
         F.min("__instant").alias("first_seen"), F.max("__instant").alias("last_seen"))
+
+
+def threat_incidents(audit: DataFrame, gap: str = "1 hour") -> DataFrame:
+    """Detected threats of each source, parted wherever more than ``gap`` passes without one.
+
+    Threats of one source, instant and class are combined before the windows, so
+    a source that repeats itself costs one row per instant.
+    """
+    threats = (with_instant(audit).where(is_threat(F.col("prediction")))
+               .groupBy("ip_hash", F.col("__instant").alias("at"), "prediction")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.max("confidence").alias("confidence")))
+    in_time = Window.partitionBy("ip_hash").orderBy("at", "id")
+    starts = F.col("at") > F.lag("at").over(in_time) + F.expr(f"INTERVAL {gap}")
+    numbered = (threats.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
+                .withColumn("incident", F.sum("starts").over(in_time)))
+    per_class = numbered.groupBy("ip_hash", "incident", "prediction").agg(
+        F.min(F.struct("at", "id")).alias("first"), F.max("at").alias("last"), F.sum("n").alias("n"),
+        F.max("confidence").alias("confidence"))
+    return per_class.groupBy("ip_hash", "incident").agg(
+        F.min("first.at").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("detections"),
+        F.transform(F.sort_array(F.collect_list(F.struct("first", "prediction"))), lambda x: x["prediction"])
+        .alias("attacks"), F.max("confidence").alias("max_confidence")).drop("incident")

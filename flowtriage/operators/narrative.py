@@ -3,8 +3,9 @@ caller-supplied text generator.
 
 Generation runs in ``mapInPandas``: one generator per partition (so a client
 connection is opened once per task, not per row), one call per threat, and a
-failure keeps the row with an ``LLM unavailable: <error>`` text.  Because a
-retried task would call the generator again, callers persist the result
+failure keeps the row with an ``LLM unavailable: <error>`` text.  A retried
+task may have sent some of its rows before, so it does not call the generator
+again but marks its rows as unavailable.  Callers persist the result
 (``narrate_threats`` writes it) before using it twice.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from flowtriage.functions.alerts import is_threat
@@ -89,6 +91,14 @@ class TemplateNarrator:
                 f"traffic pattern.")
 
 
+def once_per_run(factory: Callable[[], Generator]) -> Generator:
+    """The generator for this task, or an error when the task is a retry."""
+    task = TaskContext.get()
+    if task is not None and task.attemptNumber() > 0:
+        raise RuntimeError("task was retried")
+    return factory()
+
+
 def _narrate_partitions(factory: Callable[[], Generator]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = None
@@ -97,7 +107,7 @@ def _narrate_partitions(factory: Callable[[], Generator]):
             for slots in pdf.to_dict("records"):
                 try:
                     if generate is None:
-                        generate = factory()
+                        generate = once_per_run(factory)
                     text = generate(slots)
                     if not text:
                         raise ValueError("empty narrative")
@@ -150,7 +160,7 @@ def _narrate_threat_rows(factory: Callable[[], Generator], slot_cols: list[str],
                     continue
                 try:
                     if generate is None:
-                        generate = factory()
+                        generate = once_per_run(factory)
                     text = generate(slots)
                     if not text:
                         raise ValueError("empty narrative")

@@ -93,6 +93,11 @@ def source_technique_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.source_technique_profile(audit_log(spark, data_dir))
 
 
+def threat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's threats grouped into incidents with all their attack stages."""
+    return ops.threat_incidents(audit_log(spark, data_dir))
+
+
 def explode_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-feature element of each record."""
     return attributions.explode_attributions(audit_log(spark, data_dir))

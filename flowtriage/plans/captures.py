@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,31 +44,44 @@ def capture_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_flows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append parsed capture rows to the flow table, matching columns by name.
 
-    The parsed rows are written as new files of the table folder (append
-    mode, so earlier files are never rewritten); the result is the existing
-    flow table and the appended rows, aligned by name.
+    Each run writes its parsed rows to a ``batch=<id>`` folder of its own below
+    ``table_dir``, so earlier rows are never rewritten.  The result is the
+    existing flow table and the rows of this run, aligned by name.
     """
     existing = read_table(spark, data_dir, "flow_records")
     parsed = read_flow_csv(spark, data_dir).drop("file_name", "line_no")
-    target = table_dir or run_folder(spark, "flow_table")
-    parsed.write.mode("append").parquet(target)
+    target = os.path.join(table_dir or run_folder(spark, "flow_table"), f"batch={uuid.uuid4().hex}")
+    parsed.write.parquet(target)
     appended = spark.read.parquet(target)
     return existing.unionByName(appended, allowMissingColumns=True)
 
 
 def prepare_flow_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Parse every capture file, clean, split 80/20 by class and write both splits.
+    """Parse every capture line, clean, split 80/20 by class and write both splits."""
+    parsed = capture_csv.read_flow_csv(capture_lines(spark, data_dir))
+    return split_captures(parsed, out_dir, test_share, seed)
+
+
+def preprocess_capture_folder(spark: SparkSession, capture_dir: str, out_dir: str | None = None,
+                              test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """The same job from a folder of capture CSV files; other files are ignored."""
+    return split_captures(read_capture_files(spark, capture_dir), out_dir, test_share, seed)
+
+
+def split_captures(parsed: DataFrame, out_dir: str | None = None, test_share: float = 0.2,
+                   seed: int = 42) -> DataFrame:
+    """Clean parsed captures, split them by class and write both splits.
 
     Logs the cleaning counts and the class distribution.  The split table
     replaces earlier output; the result is read back from it.  A class with
     a single row follows the quota rule instead of failing the job.
     """
-    lines = capture_lines(spark, data_dir)
+    spark = parsed.sparkSession
     # Parsed once and checkpointed: the report, the class counts and the
     # split all read it instead of parsing every line again.
     checkpoint_root(spark)
-    parsed = capture_csv.read_flow_csv(lines).drop("file_name", "line_no").checkpoint(eager=True)
+    parsed = parsed.drop("file_name", "line_no").checkpoint(eager=True)
     clean, report_df = cleaning.clean_with_report(parsed)
     report = report_df.first()
     log.info("rows in %d, duplicates removed %d, non-finite rows removed %d, clean rows %d",

@@ -74,6 +74,7 @@ def detect(model: trees.TreeEnsemble, parsed: DataFrame, factory=narrative.Templ
     elsewhere.  Carries ``received_at`` and ``ip_hash`` for the audit write.
     Requests are scored as sent (absent features count 0) unless
     ``derive_missing`` fills absent ratio features from the raw measures.
+    Without a ``factory`` no narratives are written.
     """
     explained = explain_requests(model, parsed, derive_missing=derive_missing)
     valid = F.col("valid")
@@ -85,6 +86,8 @@ def detect(model: trees.TreeEnsemble, parsed: DataFrame, factory=narrative.Templ
         "prediction", "confidence", F.when(valid, top).alias("top_features"),
         *[tech[c].alias(c) for c in intel.TECHNIQUE_FIELDS],
         F.col("reason").alias("error"))
+    if factory is None:
+        return enriched.withColumn("narrative", F.lit(None).cast("string"))
     return narrative.narrate_detections(enriched, factory)
 
 
@@ -277,7 +280,7 @@ def append_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None
     store = AuditStore(spark, os.path.join(work, "audit"))
     batch = "b" + uuid.uuid4().hex
     run_detection(spark, model, parsed_requests(spark, data_dir), os.path.join(work, "results"),
-                  store, batch, existing_log=read_table(spark, data_dir, "audit_log"))
+                  store, batch, existing_log=read_table(spark, data_dir, "audit_log"), factory=None)
     return store.batch(batch).select(
         "id", "timestamp", "ip_hash", "prediction", "confidence", "technique_id", "tactic",
         "top_features", "model_version")
