@@ -1,7 +1,7 @@
 """Repeated lines across a corpus, also with small changes.
 
 Lines are normalised to lower-case words without punctuation and get a 64-bit
-SimHash of their words.  Hashes that differ in at most three bits agree on two of five
+SimHash of their words, weighed by length.  Hashes that differ in at most three bits agree on two of five
 blocks, so lines are joined on every pair of blocks, compared by hash distance and
 length, and verified by edit similarity.  Of each connected group of lines the first
 occurrence (smallest key, then line number) stays.
@@ -57,9 +57,12 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         each, starts = hashes[codes], (np.cumsum(number) - number)[filled]
         place = np.arange(len(each)) - np.repeat(starts, number[filled])
         whole[filled] = np.add.reduceat(_mix(each + place.astype(np.uint64) * _PRIME), starts)
+        # Longer words weigh more, as all lines of a language share the short ones.
+        weight = np.asarray(pc.binary_length(names)).astype(np.int64)[codes]
+        half = np.add.reduceat(weight, starts) / 2
         for bit in range(64):
-            ones = np.add.reduceat(((each >> np.uint64(bit)) & np.uint64(1)).astype(np.int32), starts)
-            near[filled] |= (2 * ones > number[filled]).astype(np.uint64) << np.uint64(bit)
+            ones = np.add.reduceat(weight * ((each >> np.uint64(bit)) & np.uint64(1)).astype(bool), starts)
+            near[filled] |= (ones > half).astype(np.uint64) << np.uint64(bit)
     return whole.view(np.int64), near.view(np.int64), number
 
 
