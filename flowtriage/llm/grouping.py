@@ -24,13 +24,15 @@ CHUNK = 16
 def similar_components(members: DataFrame, possible: Callable[[Column, Column], Column],
                        texts_of: Callable[[DataFrame], DataFrame],
                        similar: Callable[[pa.Array, pa.Array], list[bool]], folder: str,
-                       enough: Callable[[Column, Column], Column] = lambda x, y: F.lit(1)) -> DataFrame:
+                       enough: Callable[[Column, Column], Column] = lambda x, y: F.lit(1),
+                       order: str | None = None) -> DataFrame:
     """``node`` and ``component`` for every node with a similar other one.
 
     ``members`` has a ``key`` and a struct ``m`` whose first field is ``node``; repeats are
     allowed.  ``possible`` is a cheap test of two such structs, ``similar`` the exact one of two columns
     of texts, and ``texts_of`` gives ``node`` and ``text`` for a table of nodes.  ``enough`` is the least
-    number of keys that similar nodes share.
+    number of keys that similar nodes share.  If ``possible`` gets stricter along a node's keys, ``order``
+    names the field that counts them.
     Intermediate tables are written below ``folder``.
     """
     spark = members.sparkSession
@@ -87,9 +89,13 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
             .select("key", "m", F.coalesce("component", "m.node").alias("group")))
     apart = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rows = written(rows.join(apart, "key", "left_semi"), "apart")
-    rest = (rows.join(rows.select("key", F.col("m").alias("o"), F.col("group").alias("other")), "key")
-            .where((F.col("group") != F.col("other")) & (F.col("m.node") < F.col("o.node"))
-                   & possible(F.col("m"), F.col("o")))
+    # Two nodes that share many keys in a row are paired at the first of them only.
+    along = Window.partitionBy("m.node").orderBy(*[f"m.{order}"] if order else [], "key")
+    rows = written(rows.withColumn("last", F.lag("key").over(along)), "ordered")
+    others = rows.select("key", F.col("m").alias("o"), F.col("group").alias("other"), F.col("last").alias("o_last"))
+    rest = (rows.join(others, (rows.key == others.key) & (F.col("group") != F.col("other"))
+                      & (F.col("m.node") < F.col("o.node")) & F.coalesce(F.col("last") != F.col("o_last"), F.lit(True))
+                      & possible(F.col("m"), F.col("o")))
             .select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     return connected_components(links.union(linked(rest, "other-links")))

@@ -197,7 +197,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, text: str = "text", key:
         part = lambda i: hashes[bounds[i]:bounds[i + 1]]
         return [_similar(part(i), part(j), percent) for i, j in np.asarray(both.indices).reshape(2, -1).T]
 
-    groups = similar_components(members, possible, texts_of, similar, folder, enough)
+    groups = similar_components(members, possible, texts_of, similar, folder, enough, order="place")
 
     # Sets without shingles are equal but link with nothing.
     placed = (sets.join(groups, "node", "left")
