@@ -34,7 +34,7 @@ from flowtriage.llm.batches import raw_bytes, text_slices
 from flowtriage.session import run_folder
 
 LENGTH = 100
-GRAM = 16
+GRAM = 32
 MOST_WINDOWS = 128
 # Segments whose suffixes are sorted together.
 BLOCK = 2048
@@ -107,11 +107,10 @@ def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
     the new suffixes' places, and the common prefixes of the shorter suffixes give theirs.
     """
     count = len(segments)
-    lengths = np.array([len(s) for s in segments])
+    lengths = np.array([len(s) for s in segments], np.int64)
     data = np.frombuffer(b"".join(segments), np.uint8)
     ends = np.cumsum(lengths)
-    before = np.full(count, _NONE, np.uint8)
-    shared, owner, size = np.zeros(count, np.int16), np.arange(count, dtype=np.int32), np.zeros(count, np.int16)
+    before, shared = np.full(count, _NONE, np.uint8), np.zeros(count, np.int16)
     latest = np.arange(count)
     for column in range(1, lengths.max(initial=0) + 1):
         grown = np.flatnonzero(lengths >= column)
@@ -119,39 +118,42 @@ def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
         order = np.argsort(before, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        new = np.sort(rank[latest[grown]])
-        symbols = before[order]
-        padded = np.append(shared, np.int16(0))
+        latest_grown = rank[latest[grown]] + count
+        new = np.sort(latest_grown) - count
 
         def prefix(first: np.ndarray) -> np.ndarray:
             """Shared prefix of the suffixes at ranks ``first`` and ``first + 1``."""
-            inside = (first >= 0) & (first + 1 < len(order))
-            inside[inside] = (symbols[first[inside]] == symbols[first[inside] + 1]) & (symbols[first[inside]] != _NONE)
             out = np.zeros(len(first), np.int16)
-            if inside.any():
-                a, b = order[first[inside]] + 1, order[first[inside] + 1] + 1
-                out[inside] = np.minimum.reduceat(padded, np.stack([a, b], axis=1).ravel())[::2] + 1
+            inside = np.flatnonzero((first >= 0) & (first + 1 < len(order)))
+            a, b = order[first[inside]], order[first[inside] + 1]
+            same = (before[a] == before[b]) & (before[a] != _NONE)
+            if same.any():
+                inside, a, b = inside[same], a[same], b[same]
+                last_first = np.argsort(-a)  # so that nothing is read between two ranges
+                ranges = np.stack([a[last_first], b[last_first]], axis=1).ravel() + 1
+                out[inside[last_first]] = np.minimum.reduceat(np.append(shared, np.int16(0)), ranges)[::2] + 1
             return out
 
         fresh = np.zeros(len(before) + len(new), bool)
         fresh[new + count] = True
-        grown_shared = np.empty(len(fresh), np.int16)
-        grown_shared[~fresh] = shared
-        behind = new + count + 1
-        known = behind < len(fresh)
-        grown_shared[new + count] = prefix(new - 1)
-        grown_shared[behind[known]] = prefix(new)[known]
-        owners = owner[order[new]]
-        place = np.empty(count, np.int64)
-        place[owners] = new + count
-        latest[grown] = place[grown]
-        values = []
-        for old, added in ((before, np.uint8(_NONE)), (owner, owners), (size, np.int16(column))):
-            array = np.empty(len(fresh), old.dtype)
-            array[~fresh], array[fresh] = old, added
-            values.append(array)
-        before, owner, size = values
-        shared = grown_shared
+        old = np.flatnonzero(~fresh)
+        latest = old[latest]
+        latest[grown] = latest_grown
+        ahead, behind = prefix(new - 1), prefix(new)
+        grown_shared, grown_before = np.empty(len(fresh), np.int16), np.full(len(fresh), _NONE, np.uint8)
+        grown_shared[old], grown_before[old] = shared, before
+        grown_shared[new + count] = ahead
+        known = new + count + 1 < len(fresh)
+        grown_shared[new[known] + count + 1] = behind[known]
+        before, shared = grown_before, grown_shared
+    # Walk from every whole segment to its shorter suffixes to name them.
+    owner, size = np.arange(len(before)), np.zeros(len(before), np.int16)
+    order = np.argsort(before, kind="stable")
+    at, left, which = latest.copy(), lengths.copy(), np.arange(count)
+    while len(which := which[left[which] > 0]):
+        owner[at[which]], size[at[which]] = which, left[which]
+        at[which] = order[at[which] - count]
+        left[which] -= 1
     return owner, size, shared
 
 
