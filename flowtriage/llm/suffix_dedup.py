@@ -116,10 +116,10 @@ def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
         grown = np.flatnonzero(lengths >= column)
         before[latest[grown]] = data[ends[grown] - column]
         order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        latest_grown = rank[latest[grown]] + count
-        new = np.sort(latest_grown) - count
+        # Ranks of the grown suffixes: the order is by symbol, then by place.
+        places = before[order] * np.int64(len(order)) + order
+        ranks = np.searchsorted(places, before[latest[grown]] * np.int64(len(order)) + latest[grown])
+        new = np.sort(ranks)
 
         def prefix(first: np.ndarray) -> np.ndarray:
             """Shared prefix of the suffixes at ranks ``first`` and ``first + 1``."""
@@ -136,12 +136,12 @@ def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
 
         fresh = np.zeros(len(before) + len(new), bool)
         fresh[new + count] = True
-        old = np.flatnonzero(~fresh)
-        latest = old[latest]
-        latest[grown] = latest_grown
+        kept = ~fresh
+        latest += np.searchsorted(new + count - np.arange(len(new)), latest, side="right")
+        latest[grown] = ranks + count
         ahead, behind = prefix(new - 1), prefix(new)
         grown_shared, grown_before = np.empty(len(fresh), np.int16), np.full(len(fresh), _NONE, np.uint8)
-        grown_shared[old], grown_before[old] = shared, before
+        grown_shared[kept], grown_before[kept] = shared, before
         grown_shared[new + count] = ahead
         known = new + count + 1 < len(fresh)
         grown_shared[new[known] + count + 1] = behind[known]
