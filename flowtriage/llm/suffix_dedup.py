@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,11 +62,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def cut_segments(data: np.ndarray, offsets: np.ndarray):
     """Segments of the texts: group, hash of the content, text, first window, number of windows, and
-    whether windows inside may be equal."""
+    place of the least gram, or -1 where it occurs twice and windows inside may be equal."""
     size = len(data) - LENGTH + 1
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     if size <= 0:
-        return (np.zeros(0, np.int64),) * 5 + (np.zeros(0, bool),)
+        return (np.zeros(0, np.int64),) * 6
     grams, reach = _BYTES[data], 1
     factor = int(_PRIME)
     while reach < GRAM:
@@ -96,7 +97,8 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray):
     number = ends - starts
     content = _mix(content + number.astype(np.uint64))
     return ((ahead[starts] >> np.uint64(7)).view(np.int64), content.view(np.int64), text[starts],
-            starts - offsets[text[starts]], number, twice[starts])
+            starts - offsets[text[starts]], number,
+            np.where(twice[starts], -1, (ahead[starts].astype(np.int64) - starts) & 127))
 
 
 def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,6 +159,20 @@ def sorted_suffixes(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
     return owner, size, shared
 
 
+def may_share(groups: list[int], segments: list[bytes], grams: list[int]) -> list[bool]:
+    """Whether a segment may have a window in common with another one of its group.
+
+    A window holds the least gram and half of the rest on one side of it at least, so the
+    segments must agree there.
+    """
+    half = (LENGTH - GRAM) // 2
+    sides = [((g, s[at - half:at + GRAM]) if at >= half else None,
+              (g, s[at:at + GRAM + half], 1) if len(s) >= at + GRAM + half else None)
+             for g, s, at in zip(groups, segments, grams)]
+    number = Counter(side for pair in sides for side in pair if side)
+    return [at < 0 or any(side and number[side] > 1 for side in pair) for pair, at in zip(sides, grams)]
+
+
 def repeated_windows(segments: list[bytes], seen: dict[bytes, None]) -> tuple[np.ndarray, np.ndarray]:
     """Segment and first byte of each window that occurs earlier; segments come in order.
 
@@ -195,7 +211,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
-                group, content, owner, start, number, twice = cut_segments(*raw_bytes(rows.column("text")))
+                group, content, owner, start, number, gram = cut_segments(*raw_bytes(rows.column("text")))
                 keys = rows.column("key").take(pa.array(owner))
                 # Repeats inside the slice are settled here, so a common passage costs one row a slice.
                 rank = np.empty(len(rows), np.int64)
@@ -207,10 +223,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 group = np.where(known, _mix(np.arange(len(group)).astype(np.uint64)).view(np.int64), group)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(group), pa.array(content), keys, pa.array(start.astype(np.int32)),
-                     pa.array(number.astype(np.int16)), pa.array(known), pa.array(twice)],
-                    names=["group", "content", "key", "start", "n", "known", "twice"])
+                     pa.array(number.astype(np.int16)), pa.array(known), pa.array(gram.astype(np.int16))],
+                    names=["group", "content", "key", "start", "n", "known", "gram"])
 
-    schema = f"group long, content long, key {kind}, start int, n short, known boolean, twice boolean"
+    schema = f"group long, content long, key {kind}, start int, n short, known boolean, gram short"
     settled = F.col("known")
     within = Window.partitionBy("group")
     ordered = within.orderBy("content", "known", "key", "start")
@@ -218,8 +234,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = (docs.mapInArrow(cut, schema)
             .withColumn("repeats", settled | (F.coalesce(F.lag(unsettled).over(ordered) == F.col("content"), F.lit(False))))
             .withColumn("several", F.min(unsettled).over(within) != F.max(unsettled).over(within))
-            .where(F.col("repeats") | F.col("twice") | F.col("several")))
-    rows = written(rows.select("group", "key", "start", "n", "repeats"), "segments")
+            .where(F.col("repeats") | (F.col("gram") < 0) | F.col("several")))
+    rows = written(rows.select("group", "key", "start", "n", "gram", "repeats"), "segments")
 
     def wanted(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("segments"))
@@ -231,16 +247,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 lists = part.column("segments")
                 owner = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(lists)))
                 flat = pc.list_flatten(lists)
-                group, start, number = (np.asarray(pc.struct_field(flat, i), dtype=np.int64) for i in range(3))
+                group, start, number, gram = (np.asarray(pc.struct_field(flat, i), dtype=np.int64) for i in range(4))
                 first = offsets[owner] + start
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(group), part.column("key").take(pa.array(owner)), pa.array(start.astype(np.int32)),
-                     pa.array([data[a:b].tobytes() for a, b in zip(first, first + number + LENGTH - 1)], pa.binary())],
-                    names=["group", "key", "start", "bytes"])
+                     pa.array([data[a:b].tobytes() for a, b in zip(first, first + number + LENGTH - 1)], pa.binary()),
+                     pa.array(gram.astype(np.int16))], names=["group", "key", "start", "bytes", "gram"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of whole groups; only a group larger than a block is cut."""
         def found(part: pa.RecordBatch, seen: dict | None) -> pa.RecordBatch:
+            if seen is None:
+                part = part.filter(pa.array(may_share(*(part.column(c).to_pylist() for c in ("group", "bytes", "gram"))),
+                                            pa.bool_()))
             owner, start = repeated_windows(part.column("bytes").to_pylist(), seen)
             return pa.RecordBatch.from_arrays(
                 [part.column("key").take(pa.array(owner)),
@@ -270,8 +289,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         if old < len(groups):
             yield found(part.slice(old), None)
 
-    compared = (docs.join(wanted(rows.where("not repeats"), "group", "start", "n"), "key")
-                .mapInArrow(fetch, f"group long, key {kind}, start int, bytes binary")
+    compared = (docs.join(wanted(rows.where("not repeats"), "group", "start", "n", "gram"), "key")
+                .mapInArrow(fetch, f"group long, key {kind}, start int, bytes binary, gram short")
                 .repartition("group").sortWithinPartitions("group", "key", "start")
                 .mapInArrow(compare, f"key {kind}, start int, n short"))
     repeats = written(rows.where("repeats").select("key", "start", "n").union(compared), "repeats")
