@@ -31,6 +31,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
     numbering to be reproducible."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    # The count, the range sample and the shuffle all read the rows.
+    df = df.persist()
     if num_partitions is None:
         base = int(spark.conf.get("spark.sql.shuffle.partitions"))
         num_partitions = max(base, -(-df.count() // ROWS_PER_RANGE))
@@ -39,6 +41,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number",
                 .sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
+    df.unpersist()
     part = F.shiftright(F.col("__mid"), 33)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
