@@ -254,40 +254,43 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                      pa.array([data[a:b].tobytes() for a, b in zip(first, first + number + LENGTH - 1)], pa.binary()),
                      pa.array(gram.astype(np.int16))], names=["group", "key", "start", "bytes", "gram"])
 
+    def repeats_in(part: pa.RecordBatch, seen: dict | None) -> pa.RecordBatch:
+        if seen is None:
+            sides = (part.column(c).to_pylist() for c in ("group", "bytes", "gram"))
+            part = part.filter(pa.array(may_share(*sides), pa.bool_()))
+        owner, start = repeated_windows(part.column("bytes").to_pylist(), seen)
+        return pa.RecordBatch.from_arrays(
+            [part.column("key").take(pa.array(owner)),
+             pa.array((np.asarray(part.column("start"))[owner] + start).astype(np.int32)),
+             pa.array(np.ones(len(owner), np.int16))], names=["key", "start", "n"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the suffixes of whole groups; only a group larger than a block is cut."""
-        def found(part: pa.RecordBatch, seen: dict | None) -> pa.RecordBatch:
-            if seen is None:
-                part = part.filter(pa.array(may_share(*(part.column(c).to_pylist() for c in ("group", "bytes", "gram"))),
-                                            pa.bool_()))
-            owner, start = repeated_windows(part.column("bytes").to_pylist(), seen)
-            return pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(owner)),
-                 pa.array((np.asarray(part.column("start"))[owner] + start).astype(np.int32)),
-                 pa.array(np.ones(len(owner), np.int16))], names=["key", "start", "n"])
-
-        rest, seen, last = None, None, None
+        """Sort the suffixes of whole groups, a block of segments at a time.
+
+        Only a group that fills a block is cut; its later rows are compared with the windows seen before.
+        """
+        seen, large = None, None
+
+        def block(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            rest_of_large = int((np.asarray(part.column("group")) == large).sum()) if seen is not None else 0
+            if rest_of_large:
+                yield repeats_in(part.slice(0, rest_of_large), seen)
+            if rest_of_large < part.num_rows:
+                yield repeats_in(part.slice(rest_of_large), None)
+
+        rest = None
         for batch in batches:
             rest = batch if rest is None else pa.concat_batches([rest, batch])
             while rest.num_rows > BLOCK:
                 groups = np.asarray(rest.column("group"))
-                # Cut where a group begins, unless one group fills the block.
+                # Cut where the group behind the block begins, unless it fills the block.
                 cut = int(np.flatnonzero(groups[:BLOCK + 1] == groups[BLOCK])[0]) or BLOCK
-                if groups[0] == groups[BLOCK] and last != groups[0]:
-                    seen, last = {}, groups[0]
-                yield from split_seen(rest.slice(0, cut), seen, last, found)
+                if groups[0] == groups[BLOCK] and large != groups[0]:
+                    seen, large = {}, groups[0]
+                yield from block(rest.slice(0, cut))
                 rest = rest.slice(cut)
         if rest is not None and rest.num_rows:
-            yield from split_seen(rest, seen, last, found)
-
-    def split_seen(part, seen, last, found):
-        """Rows of the group that began in an earlier block are compared with what was seen there."""
-        groups = np.asarray(part.column("group"))
-        old = int((groups == last).sum()) if seen is not None else 0
-        if old:
-            yield found(part.slice(0, old), seen)
-        if old < len(groups):
-            yield found(part.slice(old), None)
+            yield from block(rest)
 
     compared = (docs.join(wanted(rows.where("not repeats"), "group", "start", "n", "gram"), "key")
                 .mapInArrow(fetch, f"group long, key {kind}, start int, bytes binary, gram short")

@@ -160,7 +160,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     # Queries of a list are dealt over tasks too, each with the chunk's candidates.
     wide = parts.groupBy("list").agg(F.ceil(F.count("*") / F.first("chunks") / CHUNK).alias("shares"))
-    parts = parts.join(wide, "list").withColumn("share", F.pmod(F.xxhash64("of", F.lit(2)), "shares")).drop("shares", "chunks")
+    share = F.pmod(F.xxhash64("of", F.lit(2)), "shares")
+    parts = parts.join(wide, "list").withColumn("share", share).drop("shares", "chunks")
     candidates = candidates.join(wide, "list").withColumn(
         "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
 

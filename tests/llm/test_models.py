@@ -38,7 +38,8 @@ def test_languages_without_labels(spark):
 def test_quality_rules_find_shouting(spark):
     texts = [prose(i, 50) if i % 3 else prose(i, 50).upper() + "!!" for i in range(150)]
     found = quality_rules.text_statistics(documents(spark, texts + ODD)).cache()
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(100)] + [(101, None), (102, 7)], "doc_id long, quality int")
+    rows = [(i, int(i % 3 > 0)) for i in range(100)] + [(101, None), (102, 7)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
     model = quality_rules.fit_rules(found.join(labels, "doc_id"))
     assert 0 < len(model.rules) < 60
     scores = {r.doc_id: r.score for r in found.select("doc_id", model.score().alias("score")).collect()}
@@ -77,7 +78,8 @@ def plain_patterns(text):
 
 def test_patterns_equal_plain_searches():
     rng = random.Random(8)
-    parts = ["a", "@", ".", "b.c", "1", "22", "333", "+", "-", " ", "(", ")", "_", "4111111111111111", "x@y.z", "1.2.3.4", "é"]
+    parts = ["a", "@", ".", "b.c", "1", "22", "333", "+", "-", " ", "(", ")", "_", "é",
+             "4111111111111111", "x@y.z", "1.2.3.4"]  # made up for the test
     for _ in range(5000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
         assert personal_data.find_patterns(text) == plain_patterns(text), text

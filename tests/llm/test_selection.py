@@ -33,7 +33,8 @@ def test_mixing_keeps_all_and_limits_repeats(spark):
     sources = ["big"] * 300 + ["small"] * 30 + [None] * 20
     docs = documents(spark, [prose(i, 20) for i in range(350)], sources=sources)
     mixed = mix_sources(docs, max_repeats=2.5)
-    rows = mixed.groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("d"), F.max("epoch").alias("e"))
+    rows = mixed.groupBy("source").agg(
+        F.count("*").alias("n"), F.countDistinct("doc_id").alias("d"), F.max("epoch").alias("e"))
     got = {r.source: (r.n, r.d, r.e) for r in rows.collect()}
     assert got["big"] == (300, 300, 1) and got[None][1:] == (20, 3)
     assert 48 <= got[None][0] <= 50 and 60 <= got["small"][0] <= 70 and got["small"][1] == 30

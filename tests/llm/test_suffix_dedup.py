@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pytest
+
+from flowtriage.llm import suffix_dedup
 from flowtriage.llm.suffix_dedup import remove_repeats, sorted_suffixes
 from tests.llm.samples import ODD, documents, edited, prose
 
@@ -31,7 +34,9 @@ def test_suffixes_are_sorted_with_common_prefixes():
             assert one[:n] == other[:n] and one[n:n + 1] != other[n:n + 1] or one == other[:n]
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [4, 2048])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_dedup, "BLOCK", block)  # groups larger than a block are cut
     passage, base = prose(5, 60), prose(6, 300)
     texts = ([prose(10 + s, 30) + " " + passage + " " + prose(50 + s, s) for s in range(12)]
              + [edited(base, s, 4) for s in range(10)] + [base, base, "abc" * 200, "xabc" * 90, passage * 3]
