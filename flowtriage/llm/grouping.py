@@ -24,7 +24,7 @@ CHUNK = 16
 def similar_components(members: DataFrame, possible: Callable[[Column, Column], Column],
                        texts_of: Callable[[DataFrame], DataFrame],
                        similar: Callable[[pa.Array, pa.Array], list[bool]], folder: str,
-                       enough: Callable[[Column, Column], Column] = lambda x, y: F.lit(1),
+                       enough: Callable[[Column, Column], Column] | None = None,
                        order: str | None = None) -> DataFrame:
     """``node`` and ``component`` for every node with a similar other one.
 
@@ -53,10 +53,15 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
             (F.col("chunk").eqNullSafe(0) & F.bool_or(after.isNull())).alias("whole")), "chunks")
 
     def pairs(x: Column) -> Column:
-        """``x`` with each larger member, and whether the two pass the cheap test at this key."""
-        return F.transform(F.filter("members", lambda y: x["node"] < y["node"]), lambda y: F.struct(
-            x["node"].alias("a"), y["node"].alias("b"), possible(x, y).alias("fits"),
-            enough(x, y).cast("int").alias("least")))
+        """``x`` with larger members, and whether the two pass the cheap test at this key.
+
+        Pairs that fail it are needed only where shared keys are counted.
+        """
+        larger = lambda y: x["node"] < y["node"]
+        wanted = larger if enough else lambda y: larger(y) & possible(x, y)
+        least = lambda y: enough(x, y).cast("int") if enough else F.lit(1)
+        return F.transform(F.filter("members", wanted), lambda y: F.struct(
+            x["node"].alias("a"), y["node"].alias("b"), possible(x, y).alias("fits"), least(y).alias("least")))
 
     # Shared keys can be counted unless one of them has several chunks.
     found = F.when(F.col("whole"), F.flatten(F.transform("members", pairs))).otherwise(
