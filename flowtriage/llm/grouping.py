@@ -63,15 +63,24 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
         return F.transform(F.filter("members", wanted), lambda y: F.struct(
             x["node"].alias("a"), y["node"].alias("b"), possible(x, y).alias("fits"), least(y).alias("least")))
 
-    # Shared keys can be counted unless one of them has several chunks.
+    several = chunks.where("chunk > 0").select("key").distinct()
     found = F.when(F.col("whole"), F.flatten(F.transform("members", pairs))).otherwise(
         F.array_distinct(F.concat(F.flatten(F.transform("members", pairs)), pairs(F.col("hub")))))
-    first = written(chunks.select("whole", F.explode(found).alias("p")).groupBy("p.a", "p.b")
-                    .agg(F.bool_or("p.fits").alias("fits"), F.bool_and("whole").alias("whole"),
-                         F.count("*").alias("keys"), F.max("p.least").alias("least"))
-                    .where("fits and (keys >= least or not whole)").select("a", "b"), "first-pairs")
+    first = (chunks.select("whole", F.explode(found).alias("p")).groupBy("p.a", "p.b")
+             .agg(F.bool_or("p.fits").alias("fits"), F.count_if("whole").alias("keys"), F.max("p.least").alias("least"))
+             .where("fits"))
+    if enough:
+        # Keys of several chunks do not show all their pairs, so two nodes may share as many more
+        # keys as the one with fewer such keys has.
+        first = written(first, "counted")
+        unseen = written(chunks.join(several, "key", "left_semi").select("key", F.explode("members.node").alias("node"))
+                         .groupBy("node").agg(F.count_distinct("key").alias("unseen")), "unseen")
+        of = lambda name: unseen.select(F.col("node").alias(name), F.col("unseen").alias(f"unseen_{name}"))
+        first = first.where("keys >= least").select("a", "b").union(
+            first.where("keys < least").join(of("a"), "a").join(of("b"), "b")
+            .where("keys + least(unseen_a, unseen_b) >= least").select("a", "b"))
+    first = written(first.select("a", "b"), "first-pairs")
 
-    several = chunks.where("chunk > 0").select("key").distinct()
     met = (first.select(F.explode(F.array("a", "b")).alias("node"))
            .union(chunks.join(several, "key", "left_semi").select(F.explode("members.node"))).distinct())
     texts = written(texts_of(met).select("node", "text"), "texts")

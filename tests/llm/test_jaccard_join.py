@@ -37,5 +37,15 @@ def test_groups_equal_brute_force(spark):
     assert len({got[i][1] for i in range(75)}) < 40  # most of the near copies did meet
 
 
+def test_near_copies_that_hold_a_common_passage(spark):
+    passage = prose(2, 80)
+    texts = [prose(300 + s, 20) + " " + passage for s in range(200)]
+    for s in range(60):
+        own = prose(600 + s, 20)
+        texts += [own + " " + passage, edited(own, s, 2) + " " + passage]
+    got = check(spark, texts)
+    assert len({got[i][1] for i in range(200, 320)}) == 60
+
+
 def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).collect() == []
