@@ -1,10 +1,10 @@
 """Repeated lines across a corpus, also with small changes.
 
-Lines are normalised to lower-case words without punctuation and get a 64-bit
-SimHash of their words, weighed by length.  Hashes that differ in at most three bits agree on two of five
-blocks, so lines are joined on every pair of blocks, compared by hash distance and
-length, and verified by edit similarity.  Of each connected group of lines the first
-occurrence (smallest key, then line number) stays.
+Lines are normalised to lower-case words without punctuation.  Each is known by its
+longest words, and lines that have two of these in common are compared by length and by a 64-bit
+SimHash of all words, then verified by edit similarity.  While no more than ``FIRST_WORDS - 2``
+words differ, two lines always have such a pair.  Of each connected group of lines the
+first occurrence (smallest key, then line number) stays.
 
 Odd input: null texts have no lines.  Lines without a word are never repeats.  Equal
 lines of one document count as repeats too.  Rows with the same key are told apart by
@@ -28,9 +28,10 @@ from flowtriage.llm.batches import text_slices
 from flowtriage.llm.grouping import similar_components
 from flowtriage.session import run_folder
 
-#: Bit ranges of the hash blocks: (first bit, width).
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-MAX_DISTANCE = 3
+#: How many of its longest words a line is found by, and a line of ``LONG_LINE`` words or more.
+FIRST_WORDS, MORE_WORDS, LONG_LINE = 5, 7, 24
+#: Bits in which the hashes of similar lines may differ; those of unrelated lines differ in about 32.
+MAX_DISTANCE = 28
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,8 +40,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the normalised line, SimHash and number of words of each line."""
+def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Hash of the normalised line, SimHash, number of characters and hashes of the longest words of each line."""
     split = pc.ascii_split_whitespace(lines)
     words = pc.list_flatten(split).dictionary_encode()
     names = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pN]+", "")
@@ -53,6 +54,8 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = np.bincount(owner, minlength=len(lines))
     filled = np.flatnonzero(number)
     whole, near = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64)
+    letters = np.asarray(pc.utf8_length(names)).astype(np.int64)[codes]
+    size = np.bincount(owner, letters, len(lines)).astype(np.int64) + np.maximum(number - 1, 0)
     if len(filled):
         each, starts = hashes[codes], (np.cumsum(number) - number)[filled]
         place = np.arange(len(each)) - np.repeat(starts, number[filled])
@@ -63,7 +66,17 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for bit in range(64):
             ones = np.add.reduceat(weight * ((each >> np.uint64(bit)) & np.uint64(1)).astype(bool), starts)
             near[filled] |= (ones > half).astype(np.uint64) << np.uint64(bit)
-    return whole.view(np.int64), near.view(np.int64), number
+    # Longest words first, each once; the order is the same for all lines.
+    order = np.lexsort((hashes[codes], -letters, owner))
+    owner, each = owner[order], hashes[codes][order]
+    fresh = np.ones(len(each), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (each[1:] != each[:-1])
+    owner, each = owner[fresh], each[fresh]
+    first = np.arange(len(each)) - np.searchsorted(owner, owner) < np.where(
+        number >= LONG_LINE, MORE_WORDS, FIRST_WORDS)[owner]
+    bounds = np.searchsorted(owner[first], np.arange(len(lines) + 1)).astype(np.int32)
+    longest = pa.ListArray.from_arrays(pa.array(bounds), pa.array(each[first].view(np.int64)))
+    return whole.view(np.int64), near.view(np.int64), size, longest
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -108,29 +121,30 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.75, text: str = "text"
                 split = pc.split_pattern(rows.column("text"), "\n")
                 number = np.asarray(pc.fill_null(pc.list_value_length(split), 0), dtype=np.int64)
                 owner = np.repeat(np.arange(len(rows)), number)
-                whole, near, words = hash_lines(pc.list_flatten(split))
+                whole, near, size, longest = hash_lines(pc.list_flatten(split))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("key").take(pa.array(owner)),
                      pa.array(np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number) + 1),
-                     pa.array(whole), pa.array(near), pa.array(words.astype(np.int32))],
-                    names=["key", "line", "node", "near", "words"])
+                     pa.array(whole), pa.array(near), pa.array(size), longest],
+                    names=["key", "line", "node", "near", "size", "longest"])
 
-    docs.mapInArrow(describe, f"key {kind}, line long, node long, near long, words int").write.parquet(
+    docs.mapInArrow(describe, f"key {kind}, line long, node long, near long, size long, longest array<long>").write.parquet(
         os.path.join(folder, "all"))
     lines = spark.read.parquet(os.path.join(folder, "all"))
-    distinct = lines.where("words > 0").groupBy("node").agg(
-        F.min(F.struct("key", "line")).alias("first"), F.first("near").alias("near"), F.first("words").alias("words"))
+    distinct = lines.where("size > 0").groupBy("node").agg(
+        F.min(F.struct("key", "line")).alias("first"), F.first("near").alias("near"), F.first("size").alias("size"),
+        F.first("longest").alias("longest"))
     distinct.write.parquet(os.path.join(folder, "distinct"))
     distinct = spark.read.parquet(os.path.join(folder, "distinct"))
 
-    block = lambda at: F.shiftrightunsigned("near", at[0]).bitwiseAND(F.lit((1 << at[1]) - 1))
-    keys = [F.lit(i << 26).bitwiseOR(F.shiftleft(block(x), 13)).bitwiseOR(block(y))
-            for i, (x, y) in enumerate(combinations(BLOCKS, 2))]
-    members = distinct.select(F.explode(F.array(*keys)).alias("key"), F.struct("node", "near", "words").alias("m"))
+    keys = [F.when(F.size("longest") > j, F.xxhash64(F.col("longest")[i], F.col("longest")[j]))
+            for i, j in combinations(range(MORE_WORDS), 2)]
+    members = distinct.select(F.explode(F.array_compact(F.array(*keys))).alias("key"),
+                              F.struct("node", "near", "size").alias("m"))
 
     def possible(x: Column, y: Column) -> Column:
         return ((F.bit_count(x["near"].bitwiseXOR(y["near"])) <= MAX_DISTANCE)
-                & (F.least(x["words"], y["words"]) >= similarity * F.greatest(x["words"], y["words"]) - 1))
+                & (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes, "node", "left_semi").select("first.key", "first.line", "node")

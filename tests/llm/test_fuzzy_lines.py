@@ -1,5 +1,5 @@
 from flowtriage.llm.fuzzy_lines import edit_distance, remove_lines, repeated_lines
-from tests.llm.samples import ODD, documents, prose
+from tests.llm.samples import ODD, documents, edited, prose
 
 
 def test_edit_distance():
@@ -21,5 +21,19 @@ def test_first_occurrence_stays(spark):
     assert left[1] == prose(3) and left[0] == texts[0] and left[4] is None
 
 
+def test_recall_of_lines_with_replaced_words(spark):
+    texts, similar = [], []
+    for number in (5, 8, 12, 20, 40):
+        for s in range(60):
+            line = prose(1000 * number + s, number)
+            other = edited(line, s, 1 + s % max(1, number // 8))
+            texts += [line, other]
+            similar.append(edit_distance(line, other) <= 0.25 * max(len(line), len(other)))
+    removed = {r.doc_id: r.removed for r in repeated_lines(documents(spark, texts)).collect()}
+    found = [removed[2 * i + 1] == [1] for i in range(len(similar))]
+    assert not any(f and not s for f, s in zip(found, similar))
+    assert sum(similar) > 150 and sum(found) >= 0.95 * sum(similar), (sum(found), sum(similar))
+
+
 def test_empty_table(spark):
     assert repeated_lines(documents(spark, [])).collect() == []
