@@ -13,7 +13,9 @@ byte grams inside, and neighbouring windows of one group form a segment of at mo
 * different segments of a group go through ``sorted_suffixes``: the collection's
   Burrows-Wheeler transform and common prefixes are built column by column, one symbol of
   every segment in each round.  Runs of common prefixes of ``LENGTH`` bytes are
-  equal windows, and all but the earliest are repeats.
+  equal windows, and all but the earliest are repeats;
+* groups of more than ``BLOCK`` such segments are not sorted: their windows are known by 128-bit hashes,
+  and all but the earliest of each hash are repeats.  So no task holds such a group.
 
 Odd input: null texts are empty.  Texts of fewer than ``LENGTH`` bytes lose nothing.
 Repeated rows with one key are treated as one document.  Other columns are ignored.
@@ -37,7 +39,7 @@ from flowtriage.session import run_folder
 LENGTH = 100
 GRAM = 32
 MOST_WINDOWS = 128
-# Segments whose suffixes are sorted together.
+# Most segments of a group whose suffixes are sorted together.
 BLOCK = 2048
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
@@ -173,11 +175,8 @@ def may_share(groups: list[int], segments: list[bytes], grams: list[int]) -> lis
     return [at < 0 or any(side and number[side] > 1 for side in pair) for pair, at in zip(sides, grams)]
 
 
-def repeated_windows(segments: list[bytes], seen: dict[bytes, None]) -> tuple[np.ndarray, np.ndarray]:
-    """Segment and first byte of each window that occurs earlier; segments come in order.
-
-    ``seen`` holds the windows of earlier blocks of the same group and takes in the new ones, if given.
-    """
+def repeated_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Segment and first byte of each window that occurs earlier; segments come in order."""
     owner, size, shared = sorted_suffixes(segments)
     lengths = np.array([len(s) for s in segments])
     group = np.cumsum(shared < LENGTH)
@@ -186,12 +185,6 @@ def repeated_windows(segments: list[bytes], seen: dict[bytes, None]) -> tuple[np
     order = np.lexsort((start, owner, group))
     owner, start, group = owner[order], start[order], group[order]
     again = np.concatenate([[False], group[1:] == group[:-1]])[:len(group)]
-    if seen is not None:
-        for i in np.flatnonzero(~again):
-            window = hashlib.blake2b(segments[owner[i]][start[i]:start[i] + LENGTH], digest_size=16).digest()
-            if window in seen:
-                again[i] = True
-            seen[window] = None
     return owner[again], start[again]
 
 
@@ -234,8 +227,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = (docs.mapInArrow(cut, schema)
             .withColumn("repeats", settled | (F.coalesce(F.lag(unsettled).over(ordered) == F.col("content"), F.lit(False))))
             .withColumn("several", F.min(unsettled).over(within) != F.max(unsettled).over(within))
+            .withColumn("large", F.sum((~F.col("repeats")).cast("int")).over(within) > BLOCK)
             .where(F.col("repeats") | (F.col("gram") < 0) | F.col("several")))
-    rows = written(rows.select("group", "key", "start", "n", "gram", "repeats"), "segments")
+    rows = written(rows.select("group", "key", "start", "n", "gram", "repeats", "large"), "segments")
 
     def wanted(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("segments"))
@@ -254,48 +248,59 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                      pa.array([data[a:b].tobytes() for a, b in zip(first, first + number + LENGTH - 1)], pa.binary()),
                      pa.array(gram.astype(np.int16))], names=["group", "key", "start", "bytes", "gram"])
 
-    def repeats_in(part: pa.RecordBatch, seen: dict | None) -> pa.RecordBatch:
-        if seen is None:
-            sides = (part.column(c).to_pylist() for c in ("group", "bytes", "gram"))
-            part = part.filter(pa.array(may_share(*sides), pa.bool_()))
-        owner, start = repeated_windows(part.column("bytes").to_pylist(), seen)
+    def repeats_in(part: pa.RecordBatch) -> pa.RecordBatch:
+        sides = (part.column(c).to_pylist() for c in ("group", "bytes", "gram"))
+        part = part.filter(pa.array(may_share(*sides), pa.bool_()))
+        owner, start = repeated_windows(part.column("bytes").to_pylist())
         return pa.RecordBatch.from_arrays(
             [part.column("key").take(pa.array(owner)),
              pa.array((np.asarray(part.column("start"))[owner] + start).astype(np.int32)),
              pa.array(np.ones(len(owner), np.int16))], names=["key", "start", "n"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the suffixes of whole groups, a block of segments at a time.
-
-        Only a group that fills a block is cut; its later rows are compared with the windows seen before.
-        """
-        seen, large = None, None
-
-        def block(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            rest_of_large = int((np.asarray(part.column("group")) == large).sum()) if seen is not None else 0
-            if rest_of_large:
-                yield repeats_in(part.slice(0, rest_of_large), seen)
-            if rest_of_large < part.num_rows:
-                yield repeats_in(part.slice(rest_of_large), None)
-
+        """Sort the suffixes of whole groups, about a block of segments at a time."""
         rest = None
         for batch in batches:
             rest = batch if rest is None else pa.concat_batches([rest, batch])
             while rest.num_rows > BLOCK:
                 groups = np.asarray(rest.column("group"))
-                # Cut where the group behind the block begins, unless it fills the block.
-                cut = int(np.flatnonzero(groups[:BLOCK + 1] == groups[BLOCK])[0]) or BLOCK
-                if groups[0] == groups[BLOCK] and large != groups[0]:
-                    seen, large = {}, groups[0]
-                yield from block(rest.slice(0, cut))
+                ends = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+                if not len(ends):
+                    break
+                cut = int(ends[max(0, np.searchsorted(ends, BLOCK, side="right") - 1)])
+                yield repeats_in(rest.slice(0, cut))
                 rest = rest.slice(cut)
         if rest is not None and rest.num_rows:
-            yield from block(rest)
+            yield repeats_in(rest)
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "bytes", 100_000):
+                segments = part.column("bytes").to_pylist()
+                number = np.array([len(s) - LENGTH + 1 for s in segments])
+                owner = np.repeat(np.arange(len(segments)), number)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(owner)),
+                     pa.array((np.asarray(part.column("start"))[owner] + place).astype(np.int32)),
+                     pa.array([hashlib.blake2b(s[i:i + LENGTH], digest_size=16).digest()
+                               for s in segments for i in range(len(s) - LENGTH + 1)], pa.binary())],
+                    names=["key", "start", "window"])
+
+    def segments_of(rows: DataFrame) -> DataFrame:
+        return (docs.join(wanted(rows, "group", "start", "n", "gram"), "key")
+                .mapInArrow(fetch, f"group long, key {kind}, start int, bytes binary, gram short"))
 
-    compared = (docs.join(wanted(rows.where("not repeats"), "group", "start", "n", "gram"), "key")
-                .mapInArrow(fetch, f"group long, key {kind}, start int, bytes binary, gram short")
+    compared = (segments_of(rows.where("not repeats and not large"))
                 .repartition("group").sortWithinPartitions("group", "key", "start")
                 .mapInArrow(compare, f"key {kind}, start int, n short"))
+    large = rows.where("not repeats and large")
+    if not large.isEmpty():
+        windows = written(segments_of(large).mapInArrow(hash_windows, f"key {kind}, start int, window binary"), "windows")
+        earliest = (windows.groupBy("window").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("times"))
+                    .where("times > 1").select("window", "first"))
+        compared = compared.union(windows.join(earliest, "window").where(F.struct("key", "start") != F.col("first"))
+                                  .select("key", "start", F.lit(1).cast("short").alias("n")))
     repeats = written(rows.where("repeats").select("key", "start", "n").union(compared), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,5 +46,20 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_force(texts)
 
 
+def test_no_task_holds_a_large_group(spark, monkeypatch):
+    passage, plain = prose(5, 60), suffix_dedup.repeated_windows
+
+    def of_one_block(segments, earlier=None):
+        assert earlier is None, "windows of earlier blocks are kept in the task"
+        return plain(segments)
+
+    monkeypatch.setattr(suffix_dedup, "BLOCK", 8)
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", of_one_block)
+    texts = [prose(10 + s, 30) + " " + passage + " " + prose(90 + s, 20) for s in range(40)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+           for r in remove_repeats(documents(spark, texts)).collect()}
+    assert got == brute_force(texts)
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
