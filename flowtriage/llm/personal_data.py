@@ -7,8 +7,8 @@ from a small table of labelled sentences; its best labelling is found by Viterbi
 algorithm for many chains at once.  Found patterns always stay, and the field only adds
 items that touch none of them.
 
-Spans count code points, end exclusive.  Every item holds a digit or an at-sign,
-so texts without either have none.
+Spans count code points, end exclusive.  Every item holds a digit or an at-sign, which may
+be written as "(at)" or "[at]", so texts without either have none.
 
 Odd input: null and empty texts have no items.  Repeated rows are treated alike, and
 long texts are searched whole, in time linear in their length.  Other columns are ignored.
@@ -31,6 +31,10 @@ from flowtriage.llm.language_id import forward_backward
 
 KINDS = ("email", "ip", "card", "phone")
 CHAIN_WORDS = 64
+# Words that a chain also reads of its neighbours, so that no item is cut in two.
+MARGIN = 8
+#: What every item holds.
+SIGNS = r"[0-9@]|[(\[][aA][tT][)\]]"
 Span = tuple[str, int, int]
 
 #: Made-up sentences; an item of personal data stands in brackets behind its kind.
@@ -223,14 +227,15 @@ def add_spans(model: ShapeChain, texts: list[str], known: list[list[Span]]) -> l
     for i, text in enumerate(texts):
         words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
         for first in range(0, len(words), CHAIN_WORDS):
-            part = words[first:first + CHAIN_WORDS]
-            if re.search("[0-9@]", text[part[0][0]:part[-1][1]]):
+            before = min(first, MARGIN)
+            part = words[first - before:first + CHAIN_WORDS + MARGIN]
+            if re.search(SIGNS, text[part[0][0]:part[-1][1]]):
                 chains.append([text[a:b] for a, b in part])
-                where.append((i, part))
+                where.append((i, part, before))
     out: list[list[Span]] = [[] for _ in texts]
     if not chains:
         return out
-    for (i, part), labels in zip(where, model.label(chains)):
+    for (i, part, before), labels in zip(where, model.label(chains)):
         k = 0
         while k < len(part):
             kind, last = (int(labels[k]) - 1) // 2, k + 1
@@ -240,7 +245,9 @@ def add_spans(model: ShapeChain, texts: list[str], known: list[list[Span]]) -> l
             while last < len(part) and labels[last] == 2 * kind + 2:
                 last += 1
             start, end = part[k][0], part[last - 1][1]
-            if (_plausible(KINDS[kind], texts[i][start:end])
+            # An item belongs to the chain it starts in.
+            if (before <= k < before + CHAIN_WORDS and (not out[i] or out[i][-1][2] <= start)
+                    and _plausible(KINDS[kind], texts[i][start:end])
                     and not any(a < end and start < b for _, a, b in known[i])):
                 out[i].append((KINDS[kind], start, end))
             k = last
@@ -265,7 +272,7 @@ def find_personal_data(docs: DataFrame, model: ShapeChain | None = None, text: s
         for batch in batches:
             for rows in text_slices(batch):
                 column = pc.fill_null(rows.column("text"), "")
-                some = np.flatnonzero(np.asarray(pc.match_substring_regex(column, "[0-9@]")))
+                some = np.flatnonzero(np.asarray(pc.match_substring_regex(column, SIGNS)))
                 texts = column.take(pa.array(some)).to_pylist()
                 known = [find_patterns(t) for t in texts]
                 added = add_spans(shared.value, texts, known)

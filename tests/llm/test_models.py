@@ -93,6 +93,21 @@ def test_personal_data_table(spark, chain):
     assert {r.spans for r in rows[2:]} == {""} and len({r.base_sha256 for r in rows[1:]}) == 1
 
 
+def test_addresses_without_digit_or_at_sign(spark, chain):
+    # Addresses and numbers are made up for the test.
+    far = "word " * 100 + "write to anna.b (at) example.org about it"
+    texts = ["write to anna.b (at) example.org about it", "send mail to t.berg [at] example.net please", far]
+    rows = personal_data.find_personal_data(documents(spark, texts), chain).orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["email:9:32", "email:13:36", "email:509:532"]
+
+
+def test_items_are_not_cut_between_chains(chain):
+    for words in range(56, 70):
+        text = "word " * words + "please call 555 010 9999 before noon"
+        start = 5 * words + 12
+        assert personal_data.add_spans(chain, [text], [[]]) == [[("phone", start, start + 12)]], words
+
+
 def test_many_signs_take_linear_time():
     for text in ("a" * 200_000, "1" * 200_000, "@" * 100_000, "1.." * 60_000):
         assert personal_data.find_patterns(text) == []
