@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowtriage.llm import (decontamination, fuzzy_lines, jaccard_join, language_id, personal_data as personal_data_search,
-                            quality_rules, source_mixing, suffix_dedup, token_store, vector_search)
+from flowtriage.llm import (decontamination, fill_in_middle, fuzzy_lines, jaccard_join, language_id,
+                            personal_data as personal_data_search, quality_rules, source_mixing, suffix_dedup,
+                            token_store, vector_search, word_runs)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -84,3 +85,24 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that start earlier in the corpus, as sizes and digest."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle example of every document, as digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("example", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, its longest run, and digests of all runs and of the collapsed text."""
+    found = word_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
