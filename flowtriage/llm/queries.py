@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowtriage.llm import (decontamination, fill_in_middle, fuzzy_lines, jaccard_join, language_id,
-                            personal_data as personal_data_search, quality_rules, source_mixing, suffix_dedup,
+                            personal_data as personal_data_search, pitman_yor, quality_rules, source_mixing, suffix_dedup,
                             token_store, vector_search, word_runs)
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
@@ -106,3 +106,13 @@ def run_summary(docs: DataFrame) -> DataFrame:
                     F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = pitman_yor.train(docs.where(~kept_back))
+    return (pitman_yor.score_texts(docs, model)
+            .select("doc_id", kept_back.alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
