@@ -15,8 +15,9 @@ to each feature i on its path (Lundberg et al., 2018; Mitchell et al.,
 so Gauss-Legendre quadrature with ceil(d / 2) points is exact.  Features on
 no path get 0.  The base value is the cover-weighted mean leaf.
 
-This is the one piece of the library that needs Python: it runs in
-``mapInPandas`` on batches, with the model's leaf tables broadcast once.
+It runs in ``mapInPandas`` on batches, with the model's leaf tables broadcast once.
+Attributions of a sum of trees are sums of their attributions, so a model too
+large to broadcast is explained in groups of trees.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from flowtriage.operators.trees import TreeEnsemble, _is_leaf, _missing
+from flowtriage.operators.trees import GroupedEnsemble, TreeEnsemble, _is_leaf, _missing, sum_over_groups
 
 # Cap on the intermediate array (rows x leaves x path length x points).
 MAX_CELLS = 4_000_000
@@ -122,14 +123,28 @@ def shap_for_class(tab: dict, x: np.ndarray, n_features: int) -> np.ndarray:
     return phi
 
 
-def explain(model: TreeEnsemble, df: DataFrame, class_col: str = "__class_idx",
+def explain(model: TreeEnsemble | GroupedEnsemble, df: DataFrame, class_col: str = "__class_idx",
             keep: list[str] | None = None) -> DataFrame:
     """Add ``base_value`` and ``shap_values`` (feature order) for the class in
     ``class_col`` of each row; the feature columns are the model's names."""
+    names = list(model.feature_names)
+    keep = keep or [c for c in df.columns if c not in names]
+    if not isinstance(model, GroupedEnsemble):
+        return _explain(model, df, class_col, keep)
+    packed = df.select(*keep, F.col(class_col).alias("__explained"),
+                       F.array(*[F.col(f"`{n}`").cast("double") for n in names]).alias("__features"))
+
+    def add(group: TreeEnsemble, rows: DataFrame) -> DataFrame:
+        values = rows.select("*", *[F.col("__features")[i].alias(n) for i, n in enumerate(names)])
+        return _explain(group, values, "__explained", rows.columns)
+
+    return sum_over_groups(model, packed, add, ["base_value", "shap_values"]).select(*keep, "base_value", "shap_values")
+
+
+def _explain(model: TreeEnsemble, df: DataFrame, class_col: str, keep: list[str]) -> DataFrame:
     spark = df.sparkSession
     tables = spark.sparkContext.broadcast(leaf_tables(model))
     names = list(model.feature_names)
-    keep = keep or [c for c in df.columns if c not in names]
     schema = T.StructType([df.schema[c] for c in keep] + [
         T.StructField("base_value", T.DoubleType()),
         T.StructField("shap_values", T.ArrayType(T.DoubleType()))])

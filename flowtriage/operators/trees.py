@@ -12,15 +12,16 @@ Damaged tables are scored without failing: a leaf without a value counts
 unknown comparison is not "at most"); a missing child, or a path that loops
 back, makes the tree count 0 for that row.
 
-The node table of one model is small and does not grow with the data; it
-is read once on the driver behind a size check.  Small ensembles compile
-to nested ``CASE`` expressions, so scoring stays inside whole-stage code
-generation with no Python; larger ones score in ``mapInPandas`` from a
-broadcast copy of the node arrays.
+Small ensembles compile to nested ``CASE`` expressions, so scoring stays inside
+whole-stage code generation with no Python; larger ones score in ``mapInPandas``
+from a broadcast copy of the node arrays.  The driver reads at most ``MAX_NODES``
+nodes at a time: a model with more is a ``GroupedEnsemble``, whose trees are read,
+broadcast and applied group by group, with the sums so far written in between.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -28,8 +29,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-# Largest node table read onto the driver and broadcast (about 40 bytes a node).
-MAX_NODES = 5_000_000
+from flowtriage.session import run_folder
+
+# Most nodes read onto the driver and broadcast at once (about 40 bytes a node).
+MAX_NODES = 2_000_000
 # Largest ensemble compiled into column expressions.
 EXPRESSION_NODE_LIMIT = 4_096
 
@@ -49,24 +52,6 @@ class TreeEnsemble:
     # 'identity' when the margins already are class probabilities (forests).
     link: str = "softmax"
 
-    @classmethod
-    def from_tables(cls, tree_nodes: DataFrame, model_features: DataFrame,
-                    version: str = "1.0.0", max_nodes: int = MAX_NODES,
-                    link: str = "softmax") -> "TreeEnsemble":
-        """Read one model version from the node and feature tables."""
-        nodes_df = tree_nodes.where(F.col("model_version") == F.lit(version)).select(*NODE_COLUMNS)
-        # One bounded read: at most max_nodes + 1 rows ever reach the driver.
-        rows = nodes_df.limit(max_nodes + 1).collect()
-        if not rows:
-            raise ValueError(f"model version {version} has no nodes")
-        if len(rows) > max_nodes:
-            raise ValueError(f"model {version} has more than {max_nodes} nodes to broadcast")
-        nodes = pd.DataFrame([tuple(r) for r in rows], columns=NODE_COLUMNS)
-        nodes = nodes.drop_duplicates(["tree_id", "node_id"])
-        feats = (model_features.where(F.col("model_version") == F.lit(version))
-                 .dropDuplicates(["position"]).orderBy("position").collect())
-        return cls.from_nodes(version, [r.feature_name for r in feats], nodes, link)
-
     @classmethod
     def from_nodes(cls, version: str, feature_names: list[str], nodes: pd.DataFrame,
                    link: str = "softmax") -> "TreeEnsemble":
@@ -81,6 +66,10 @@ class TreeEnsemble:
     def n_classes(self) -> int:
         return len(self.class_names)
 
+    def groups(self) -> "Iterator[TreeEnsemble]":
+        """This model as the only group of its trees."""
+        yield self
+
     def trees(self) -> dict[int, dict[int, dict]]:
         """``tree_id -> node_id -> node record``."""
         out: dict[int, dict[int, dict]] = {}
@@ -146,6 +135,66 @@ class TreeEnsemble:
         }
 
 
+@dataclass
+class GroupedEnsemble:
+    """A model of any size: trees in groups, each small enough to broadcast.
+
+    ``node_table`` holds the nodes with the number of their ``group``.
+    """
+
+    model_version: str
+    feature_names: list[str]
+    class_names: list[str]
+    node_table: DataFrame = field(repr=False)
+    n_groups: int
+    link: str = "softmax"
+
+    @property
+    def n_classes(self) -> int:
+        return len(self.class_names)
+
+    def groups(self) -> Iterator[TreeEnsemble]:
+        """The groups one after another, each read when its turn comes."""
+        for number in range(self.n_groups):
+            rows = self.node_table.where(F.col("group") == number).select(*NODE_COLUMNS).collect()
+            nodes = pd.DataFrame([tuple(r) for r in rows], columns=NODE_COLUMNS)
+            yield TreeEnsemble(self.model_version, self.feature_names, self.class_names, nodes.sort_values(
+                ["class_idx", "tree_id", "node_id"]).reset_index(drop=True), self.link)
+
+
+def load_ensemble(tree_nodes: DataFrame, model_features: DataFrame, version: str = "1.0.0",
+                  max_nodes: int = MAX_NODES, link: str = "softmax") -> TreeEnsemble | GroupedEnsemble:
+    """One model version from the node and feature tables.
+
+    Trees are packed in order of their ids until a group would hold more than ``max_nodes``
+    nodes; a single larger tree forms a group of its own.
+    """
+    nodes = tree_nodes.where(F.col("model_version") == F.lit(version)).select(*NODE_COLUMNS)
+    names = [r.feature_name for r in model_features.where(F.col("model_version") == F.lit(version))
+             .dropDuplicates(["position"]).orderBy("position").collect()]
+    rows = nodes.limit(max_nodes + 1).collect()
+    if not rows:
+        raise ValueError(f"model version {version} has no nodes")
+    if len(rows) <= max_nodes:
+        table = pd.DataFrame([tuple(r) for r in rows], columns=NODE_COLUMNS)
+        return TreeEnsemble.from_nodes(version, names, table.drop_duplicates(["tree_id", "node_id"]), link)
+    del rows
+    nodes = nodes.dropDuplicates(["tree_id", "node_id"])
+    spark = tree_nodes.sparkSession
+    group, used, sizes = 0, 0, []
+    for tree_id, size in nodes.groupBy("tree_id").count().orderBy("tree_id").collect():
+        if used and used + size > max_nodes:
+            group, used = group + 1, 0
+        used += size
+        sizes.append((tree_id, group))
+    path = run_folder(spark, "model-groups")
+    groups = spark.createDataFrame(sizes, f"tree_id {nodes.schema['tree_id'].dataType.simpleString()}, group int")
+    nodes.join(F.broadcast(groups), "tree_id").write.partitionBy("group").parquet(path)
+    classes = {int(i): name for i, name in nodes.groupBy("class_idx").agg(F.min("class_name")).collect()}
+    return GroupedEnsemble(version, names, [classes.get(i) for i in range(max(classes) + 1)],
+                           spark.read.parquet(path), group + 1, link)
+
+
 def _double_sql(x: float) -> str:
     """A SQL double literal that reads back as exactly ``x``."""
     if np.isnan(x):
@@ -194,16 +243,43 @@ def numpy_margins(arr: dict, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_columns(model: TreeEnsemble, df: DataFrame, feature_cols: list[str] | None = None,
+def _margins(model: TreeEnsemble, df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the array ``__margins``, one entry for each class."""
+    if len(model.nodes) <= EXPRESSION_NODE_LIMIT:
+        terms = ["CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in names]
+        return df.withColumn("__margins", F.expr(model.margins_sql(terms)))
+    return _score_with_numpy(model, df, names)
+
+
+def sum_over_groups(model: GroupedEnsemble, df: DataFrame, apply, sums: list[str]) -> DataFrame:
+    """``apply(group, df)`` for each group of trees, with the numbers or arrays ``sums`` that it adds summed up.
+
+    Every step is written to the shared work folder, so that one group is in memory at a time and a lost
+    executor costs one step at most.
+    """
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, "tree-groups")
+    for number, group in enumerate(model.groups()):
+        held = {name: f"__sum_{i}" for i, name in enumerate(sums)} if number else {}
+        df = apply(group, df.withColumnsRenamed(held))
+        for name, old in held.items():
+            is_array = isinstance(df.schema[name].dataType, T.ArrayType)
+            both = F.zip_with(name, old, lambda a, b: a + b) if is_array else F.col(name) + F.col(old)
+            df = df.withColumn(name, both).drop(old)
+        path = os.path.join(folder, str(number))
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
+    return df
+
+
+def score_columns(model: TreeEnsemble | GroupedEnsemble, df: DataFrame, feature_cols: list[str] | None = None,
                   keep_margins: bool = False) -> DataFrame:
     """Add ``__class_idx``, ``prediction`` and ``confidence`` (largest softmax
     probability); ties go to the lowest class index."""
     names = feature_cols or model.feature_names
-    if len(model.nodes) <= EXPRESSION_NODE_LIMIT:
-        terms = ["CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in names]
-        scored = df.withColumn("__margins", F.expr(model.margins_sql(terms)))
+    if isinstance(model, GroupedEnsemble):
+        scored = sum_over_groups(model, df, lambda group, rows: _margins(group, rows, names), ["__margins"])
     else:
-        scored = _score_with_numpy(model, df, names)
+        scored = _margins(model, df, names)
     top = F.array_max(F.col("__margins"))
     if model.link == "identity":
         confidence = top

@@ -33,8 +33,8 @@ RESULT_COLUMNS = ["request_id", "prediction", "confidence", "top_features", "tec
 
 
 def load_model(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> trees.TreeEnsemble:
-    return trees.TreeEnsemble.from_tables(read_table(spark, data_dir, "tree_nodes"),
-                                          read_table(spark, data_dir, "model_features"), version)
+    return trees.load_ensemble(read_table(spark, data_dir, "tree_nodes"),
+                               read_table(spark, data_dir, "model_features"), version)
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     feats = read_table(spark, data_dir, "model_features")
     versions = [r[0] for r in nodes.select("model_version").distinct().collect()]
     for v in versions:
-        model = trees.TreeEnsemble.from_tables(nodes, feats, v)
+        model = trees.load_ensemble(nodes, feats, v)
         model_store.save_bundle(spark, model, os.path.join(target, f"v={v}"))
     out = None
     for v in versions:
