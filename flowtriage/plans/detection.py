@@ -23,7 +23,7 @@ from flowtriage.plans.flows import CLEAN_FLOWS_SQL as _CLEAN, clean_rows
 from flowtriage.schema import FLOW_FIELDS as _FIELDS
 from flowtriage.session import run_folder
 from flowtriage.sources import model_store
-from flowtriage.sources.audit_store import AuditStore
+from flowtriage.sources.audit_store import AuditStore, audit_day
 from flowtriage.sources.tables import read_table
 
 MODEL_VERSION = "1.0.0"
@@ -116,30 +116,29 @@ def max_audit_id(*logs: DataFrame) -> int:
 def run_detection(spark: SparkSession, model: trees.TreeEnsemble, parsed: DataFrame,
                   results_dir: str, store: AuditStore, batch: str,
                   existing_log: DataFrame | None = None, factory=narrative.TemplateNarrator,
-                  first_id_after: int | None = None, check_history: bool = True) -> DataFrame:
+                  check_history: bool = True) -> DataFrame:
     """Detect, persist the detections, then append audit records for scored
     requests not audited before.  Rerunning a batch replaces its own output.
 
-    With ``check_history`` every earlier audit record is consulted, so
-    re-submitting requests audits nothing twice.  A caller that already
-    guarantees each request arrives once (the streaming job keeps that in
-    its state) turns it off and passes ``first_id_after``, so a batch only
-    reads itself.
+    With ``check_history`` the earlier audit records of the batch's arrival days are
+    consulted, so re-submitting requests audits nothing twice.  A caller that already
+    guarantees each request arrives once (the streaming job keeps that in its state) turns it off.
+    Ids go on where the store's last batch ended; ``existing_log`` counts until there is one.
     """
     batch_dir = os.path.join(results_dir, f"batch={batch}")
     detect(model, parsed, factory).write.mode("overwrite").parquet(batch_dir)
     detections = spark.read.parquet(batch_dir)
+    # As many rows as the batch has days.
+    days = [r[0] for r in detections.select(audit_day(F.col("received_at"))).distinct().collect()]
+    fresh = detections
     if check_history:
-        earlier = store.read(exclude_batch=batch)
+        earlier = store.read(days, exclude_batch=batch)
         fresh = detections.join(earlier.select("request_id"), "request_id", "left_anti")
-        logs = [earlier] + ([existing_log] if existing_log is not None else [])
-        start = max_audit_id(*logs) if first_id_after is None else first_id_after
-    else:
-        fresh = detections
-        start = first_id_after if first_id_after is not None else max_audit_id(
-            store.read(exclude_batch=batch), *([existing_log] if existing_log is not None else []))
-    records = audit_records(fresh, model.model_version, start)
-    store.append(records, batch)
+    start = store.last_id(batch)
+    if start is None:
+        start = max_audit_id(*([existing_log] if existing_log is not None else []))
+    store.append(audit_records(fresh, model.model_version, start), batch)
+    store.note(batch, start, max(start, max_audit_id(store.batch(batch, days))))
     return detections
 
 

@@ -1,18 +1,23 @@
 """The append-only audit table.
 
-Each write goes to its own ``batch=<id>`` folder with overwrite, so a
-retried batch replaces only its own records and earlier records are never
-rewritten.  Records carry the request id, which makes re-submitted requests
-detectable; neither raw addresses nor narratives are stored.
+Records lie in ``records/date=<UTC day>/batch=<id>`` folders.  A batch looks up earlier
+records on the days of its own records only, so its cost does not grow with the
+history.  A retried batch replaces its own folders and nothing else.  A small record
+beside them holds the last id given, so that numbering goes on without reading any records.
+
+Records carry the key of what was scored (a request id, or a capture file and line), which
+makes repeats detectable; neither raw addresses nor narratives are stored.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+from flowtriage.sources import state_record
 
-AUDIT_SCHEMA = T.StructType([
+AUDIT_FIELDS = [
     T.StructField("id", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("ip_hash", T.StringType()),
@@ -22,67 +27,53 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("tactic", T.StringType()),
     T.StructField("top_features", T.StringType()),
     T.StructField("model_version", T.StringType()),
-    T.StructField("request_id", T.LongType()),
-])
-AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields if f.name != "request_id"]
+]
+AUDIT_COLUMNS = [f.name for f in AUDIT_FIELDS]
+REQUEST_KEY = (T.StructField("request_id", T.LongType()),)
+
+
+def audit_day(instant: Column) -> Column:
+    """The UTC day of an instant as text, whatever the session time zone; ``none`` for null."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.coalesce(day.cast("string"), F.lit("none"))
 
 
 class AuditStore:
     """Audit records below ``path``; the folder is created on first append."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: tuple[T.StructField, ...] = REQUEST_KEY):
         self.spark = spark
-        self.path = path
-
-    def _exists(self) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(
-            os.path.join(self.path, "batch=*", "_SUCCESS")))) > 0
-
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """All committed records (with ``batch``), optionally without one batch."""
-        if not self._exists():
-            empty = T.StructType(AUDIT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-            return self.spark.createDataFrame([], empty)
-        df = (self.spark.read.option("basePath", self.path)
-              .parquet(os.path.join(self.path, "batch=*")))
-        df = df.withColumn("batch", F.col("batch").cast("string"))
-        return df if exclude_batch is None else df.where(F.col("batch") != F.lit(exclude_batch))
+        self.records = os.path.join(path, "records")
+        self.state = os.path.join(path, "last.json")
+        self.fields = [*AUDIT_FIELDS, *key]
+
+    def read(self, days: list[str] | None = None, exclude_batch: str | None = None) -> DataFrame:
+        """Records (with ``date`` and ``batch``) of all days, or of ``days``, optionally without one batch."""
+        schema = T.StructType([*self.fields, T.StructField("date", T.StringType()), T.StructField("batch", T.StringType())])
+        paths = [self.records] if days is None else [os.path.join(self.records, f"date={d}") for d in days]
+        paths = [p for p in paths if state_record.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).option("basePath", self.records).parquet(*paths)
+        return found if exclude_batch is None else found.where(F.col("batch") != F.lit(exclude_batch))
+
+    def batch(self, batch: str, days: list[str] | None = None) -> DataFrame:
+        return self.read(days).where(F.col("batch") == F.lit(batch))
 
     def append(self, records: DataFrame, batch: str) -> None:
-        """Write one batch of records; rewriting the same batch replaces it."""
-        out = records.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields])
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch}"))
-
-    def batch(self, batch: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path, f"batch={batch}"))
-
-    def committed_batches(self) -> list[str]:
-        """Names of the committed batch folders (file listing only)."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(name[len("batch="):])
-        return sorted(out)
-
-    def last_id_before(self, batch: str) -> int:
-        """Largest id written by the batches named before ``batch`` in order.
-
-        Ids only grow from batch to batch, so the newest earlier batch that
-        holds records has the largest id: only that batch is read, not the
-        whole history.
-        """
-        for name in reversed([b for b in self.committed_batches() if b < batch]):
-            value = self.batch(name).agg(F.max("id")).first()[0]
-            if value is not None:
-                return int(value)
-        return 0
+        """Write one batch of records; writing the same batch again replaces it."""
+        (records.select(*[F.col(f.name).cast(f.dataType) for f in self.fields])
+         .withColumns({"date": audit_day(F.col("timestamp")), "batch": F.lit(batch)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch")
+         .parquet(self.records))
+
+    def last_id(self, batch: str) -> int | None:
+        """The last id given before ``batch``, or None when no batch was noted yet."""
+        record = state_record.read_record(self.spark, self.state)
+        if record is None:
+            return None
+        return record["before"] if record["batch"] == batch else record["last"]
+
+    def note(self, batch: str, before: int, last: int) -> None:
+        """Remember that ``batch`` was given the ids behind ``before``, up to ``last``."""
+        state_record.write_record(self.spark, self.state, {"batch": batch, "before": before, "last": last})

@@ -9,11 +9,10 @@ audited as they arrive.
   feeds use the RocksDB state store provider
   (``spark.sql.streaming.stateStore.providerClass``).
 * Each micro-batch runs the batch detection chain in ``foreachBatch`` and
-  writes its detections and audit records to ``batch=<epoch>`` folders with
+  writes its detections and audit records to folders of its own with
   overwrite, so a replayed epoch replaces its own output.
 * A micro-batch reads only itself: uniqueness comes from the state, and the
-  next audit id from the newest earlier epoch's records (ids grow with the
-  epochs) and the existing log's largest id, read once at start.
+  next audit id from a small record of the last epoch.  No earlier output is listed or read.
 * ``dedup_horizon`` (for example ``"2 days"``) bounds the state with a
   watermark on ``received_at`` for feeds whose redeliveries are known to
   arrive within that time; requests later than the watermark are then
@@ -61,14 +60,12 @@ def start_detection_stream(spark: SparkSession, requests: DataFrame, model, work
     """
     store = AuditStore(spark, os.path.join(work_dir, "audit"))
     results = os.path.join(work_dir, "results")
-    base_id = detection.max_audit_id(existing_log) if existing_log is not None else 0
 
     def process(batch: DataFrame, epoch: int) -> None:
         name = f"s{epoch:012d}"
         parsed = req.parse_requests(batch, dedup=False)
-        start = max(base_id, store.last_id_before(name))
-        detection.run_detection(spark, model, parsed, results, store, name, factory=factory,
-                                first_id_after=start, check_history=False)
+        detection.run_detection(spark, model, parsed, results, store, name, existing_log, factory,
+                                check_history=False)
 
     if dedup_horizon:
         unique = (requests.withWatermark("received_at", dedup_horizon)

@@ -8,60 +8,64 @@ as ``snapshot/batch=<epoch>``, then writes the figures, the threat feed and
 the latest threat computed from that snapshot as ``figures/``, ``feed/``
 and ``latest/batch=<epoch>``.  A record arriving after newer ones
 still lands in the right place, because the merge orders by the time the
-record denotes, not by arrival.  After a restart the newest snapshot of an
-earlier epoch is the starting point; a replayed epoch overwrites its own
-folders.
+record denotes, not by arrival.
+
+``current.json`` names the epoch to show and the one before it.  A restart goes on from
+there, and a replayed epoch starts from the one before and overwrites its own folders.
+Folders of older epochs that the running query wrote are deleted.
 """
 
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtriage.operators import audit as ops
 from flowtriage.session import run_folder
+from flowtriage.sources import state_record
 from flowtriage.sources.tables import read_table
 from flowtriage.streaming.detection import table_stream
 
+OUTPUTS = ("snapshot", "figures", "feed", "latest")
+
+
+def epoch_folder(work_dir: str, output: str, epoch: int) -> str:
+    return os.path.join(work_dir, output, f"batch={epoch}")
+
 
-def _epochs(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def current_epoch(spark: SparkSession, work_dir: str) -> int | None:
+    """The epoch whose outputs are to be shown, or None before any."""
+    record = state_record.read_record(spark, os.path.join(work_dir, "current.json"))
+    return record and record["epoch"]
 
 
 def start_monitor_stream(spark: SparkSession, audit_stream: DataFrame, work_dir: str,
                          window: int = ops.WINDOW_SIZE, available_now: bool = True):
     """Start the monitoring query; returns the ``StreamingQuery``."""
-    snapshots = os.path.join(work_dir, "snapshot")
-    figures = os.path.join(work_dir, "figures")
+    pointer = os.path.join(work_dir, "current.json")
     columns = audit_stream.columns
+    written: list[int] = []  # epochs of this query whose folders still exist
 
     def process(batch: DataFrame, epoch: int) -> None:
         newest = ops.newest(batch, window).select(*columns)
-        earlier = [e for e in _epochs(spark, snapshots) if e < epoch]
-        if earlier:
-            prev = spark.read.parquet(os.path.join(snapshots, f"batch={earlier[-1]}"))
+        record = state_record.read_record(spark, pointer) or {"epoch": None, "before": None}
+        before = record["before"] if record["epoch"] == epoch else record["epoch"]
+        if before is not None:
+            prev = spark.read.parquet(epoch_folder(work_dir, "snapshot", before))
             newest = ops.newest(prev.unionByName(newest), window).select(*columns)
-        target = os.path.join(snapshots, f"batch={epoch}")
-        newest.write.mode("overwrite").parquet(target)
-        snapshot = spark.read.parquet(target)
-        ops.dashboard_snapshot(snapshot).write.mode("overwrite").parquet(
-            os.path.join(figures, f"batch={epoch}"))
-        ops.threat_feed(snapshot).write.mode("overwrite").parquet(
-            os.path.join(work_dir, "feed", f"batch={epoch}"))
-        ops.latest_threat(snapshot).write.mode("overwrite").parquet(
-            os.path.join(work_dir, "latest", f"batch={epoch}"))
+        newest.write.mode("overwrite").parquet(epoch_folder(work_dir, "snapshot", epoch))
+        snapshot = spark.read.parquet(epoch_folder(work_dir, "snapshot", epoch))
+        for output, rows in (("figures", ops.dashboard_snapshot(snapshot)), ("feed", ops.threat_feed(snapshot)),
+                             ("latest", ops.latest_threat(snapshot))):
+            rows.write.mode("overwrite").parquet(epoch_folder(work_dir, output, epoch))
+        state_record.write_record(spark, pointer, {"epoch": epoch, "before": before})
+        written.append(epoch)
+        for old in [e for e in written if e not in (epoch, before)]:
+            for output in OUTPUTS:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(epoch_folder(work_dir, output, old))
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            written.remove(old)
 
     writer = (audit_stream.writeStream
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
@@ -73,10 +77,10 @@ def start_monitor_stream(spark: SparkSession, audit_stream: DataFrame, work_dir:
 
 def latest_figures(spark: SparkSession, work_dir: str, empty_audit: DataFrame) -> DataFrame:
     """Figures of the newest processed epoch (those of an empty log before any)."""
-    done = _epochs(spark, os.path.join(work_dir, "figures"))
-    if not done:
+    epoch = current_epoch(spark, work_dir)
+    if epoch is None:
         return ops.dashboard_snapshot(empty_audit)
-    return spark.read.parquet(os.path.join(work_dir, "figures", f"batch={done[-1]}"))
+    return spark.read.parquet(epoch_folder(work_dir, "figures", epoch))
 
 
 def monitor_audit_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -9,7 +9,7 @@ from flowtriage.operators import audit as audit_ops, requests as req, shap, tree
 from flowtriage.plans import detection
 from flowtriage.session import run_folder
 from flowtriage.sources import model_store
-from flowtriage.sources.audit_store import AuditStore
+from flowtriage.sources.audit_store import AuditStore, audit_day
 from flowtriage.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck
 
@@ -178,3 +178,20 @@ def test_derived_features_can_be_filled_in(spark):
     assert filled.fwd_bwd_ratio == pytest.approx(0.75)
     assert filled.fwd_bytes_ratio == pytest.approx(1.0)
     assert filled.pkt_rate == 7.5
+
+
+def test_batches_read_only_their_own_days(spark, sf001):
+    model = detection.load_model(spark, sf001)
+    work = run_folder(spark, "days-test")
+    store = AuditStore(spark, os.path.join(work, "audit"))
+    parsed = detection.parsed_requests(spark, sf001)
+    days = sorted(r[0] for r in parsed.where("valid").select(audit_day(F.col("received_at"))).distinct().collect())
+    run = lambda rows, name: detection.run_detection(spark, model, rows, os.path.join(work, "results"), store, name,
+                                                     factory=None)
+    run(parsed, "all")
+    assert sorted(r[0] for r in store.read().select("date").distinct().collect()) == days
+    one = store.read(days[:1])
+    assert one.inputFiles() and all(f"date={days[0]}" in f for f in one.inputFiles())
+    last = store.last_id("next")
+    run(parsed.where(audit_day(F.col("received_at")) == days[0]), "again")
+    assert store.last_id("next") == last and store.batch("again").count() == 0
