@@ -88,11 +88,12 @@ def ensure_not_empty(lines: DataFrame) -> None:
         raise ValueError("no capture file to read")
 
 
-def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
+def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS, absent: str | None = None) -> DataFrame:
     """Typed flow rows from capture lines, bound by header name per file.
 
     Keeps ``file_name`` and ``line_no``; every data line that is not empty
     gives one row, repeats included.  Fails when there is no line at all.
+    With ``absent`` a column of that name lists the columns that the row's file lacks.
     """
     positions = header_positions(lines, fields)
     n_files = positions.count()
@@ -108,6 +109,9 @@ def read_flow_csv(lines: DataFrame, fields=CAPTURE_FIELDS) -> DataFrame:
         pos = F.col(f"__p_{name}")
         cell = F.when(pos.isNotNull(), F.try_element_at(F.col("__cells"), pos))
         cols.append(_parse(cell, dtype).alias(name))
+    if absent:
+        lacking = F.array(*[F.when(F.col(f"__p_{name}").isNull(), name) for name, _ in fields])
+        cols.append(F.array_compact(lacking).alias(absent))
     return bound.select("file_name", F.col("line_no").cast("long").alias("line_no"), *cols)
 
 
