@@ -84,7 +84,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that start earlier in the corpus, as sizes and digest."""
-    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), with_kept=False).drop("kept")
 
 
 def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:

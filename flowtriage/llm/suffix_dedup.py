@@ -41,6 +41,8 @@ GRAM = 32
 MOST_WINDOWS = 128
 # Most segments of a group whose suffixes are sorted together.
 BLOCK = 2048
+# Text cut or joined again at once; the arrays take about 75 times as much.
+SLICE_BYTES = 1_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -175,8 +177,8 @@ def may_share(groups: list[int], segments: list[bytes], grams: list[int]) -> lis
     return [at < 0 or any(side and number[side] > 1 for side in pair) for pair, at in zip(sides, grams)]
 
 
-def repeated_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Segment and first byte of each window that occurs earlier; segments come in order."""
+def repeated_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that occur earlier: segment, first byte and number; segments come in order."""
     owner, size, shared = sorted_suffixes(segments)
     lengths = np.array([len(s) for s in segments])
     group = np.cumsum(shared < LENGTH)
@@ -185,12 +187,16 @@ def repeated_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((start, owner, group))
     owner, start, group = owner[order], start[order], group[order]
     again = np.concatenate([[False], group[1:] == group[:-1]])[:len(group)]
-    return owner[again], start[again]
+    owner, start = owner[again], start[again]
+    order = np.lexsort((start, owner))
+    owner, start = owner[order], start[order]
+    first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)])[:len(owner)])
+    return owner[first], start[first], np.diff(np.append(first, len(owner)))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Per document: key, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept`` (bytes left)
-    and ``kept_sha256``."""
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", with_kept: bool = True) -> DataFrame:
+    """Per document: key, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept`` (bytes left,
+    null without ``with_kept``) and ``kept_sha256``."""
     spark = docs.sparkSession
     folder = run_folder(spark, "suffixes")
 
@@ -203,7 +209,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch):
+            for rows in text_slices(batch, limit=2 * SLICE_BYTES):
                 group, content, owner, start, number, gram = cut_segments(*raw_bytes(rows.column("text")))
                 keys = rows.column("key").take(pa.array(owner))
                 # Repeats inside the slice are settled here, so a common passage costs one row a slice.
@@ -236,7 +242,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 data, offsets = raw_bytes(part.column("text"))
                 lists = part.column("segments")
                 owner = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(lists)))
@@ -251,11 +257,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     def repeats_in(part: pa.RecordBatch) -> pa.RecordBatch:
         sides = (part.column(c).to_pylist() for c in ("group", "bytes", "gram"))
         part = part.filter(pa.array(may_share(*sides), pa.bool_()))
-        owner, start = repeated_windows(part.column("bytes").to_pylist())
+        owner, start, number = repeated_windows(part.column("bytes").to_pylist())
         return pa.RecordBatch.from_arrays(
             [part.column("key").take(pa.array(owner)),
              pa.array((np.asarray(part.column("start"))[owner] + start).astype(np.int32)),
-             pa.array(np.ones(len(owner), np.int16))], names=["key", "start", "n"])
+             pa.array(number.astype(np.int16))], names=["key", "start", "n"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of whole groups, about a block of segments at a time."""
@@ -305,7 +311,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 data, offsets = raw_bytes(part.column("text"))
                 lists = part.column("segments")
                 owner = np.repeat(np.arange(len(part)), np.asarray(pc.fill_null(
@@ -323,7 +329,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 sizes = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(sizes), pa.array(sizes - np.array([len(x) for x in left])),
-                     pa.array(spans), pa.array(left, pa.binary()),
+                     pa.array(spans), pa.array(left if with_kept else [None] * len(left), pa.binary()),
                      pa.array([hashlib.sha256(x).hexdigest() for x in left], pa.string())],
                     names=["key", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
