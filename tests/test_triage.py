@@ -40,9 +40,13 @@ def test_each_line_has_a_row_and_each_scored_flow_a_record(spark, sf01, triaged)
 def test_clean_flows_score_as_in_the_scoring_job(spark, sf01, triaged):
     """Lines that hold every measure get the prediction that the same flow gets from its table."""
     model = detection.load_model(spark, sf01)
-    parsed = captures.read_flow_csv(spark, sf01).dropna().checkpoint()
+    path = run_folder(spark, "triage-flows")
+    captures.read_flow_csv(spark, sf01).dropna().write.parquet(path)
+    parsed = spark.read.parquet(path)
     want = trees.score_columns(model, features.add_derived_features(parsed)).select(
-        *KEY, F.col("prediction").alias("p"), F.col("confidence").alias("c")).checkpoint()
+        *KEY, F.col("prediction").alias("p"), F.col("confidence").alias("c"))
+    want.write.parquet(path + "-scored")
+    want = spark.read.parquet(path + "-scored")
     both = triaged[1].where("scored").join(want, KEY)
     assert both.count() > 0 and both.where("prediction != p or abs(confidence - c) > 1e-12").count() == 0
 
