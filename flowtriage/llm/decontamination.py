@@ -6,13 +6,16 @@ units of measure behind a number.  Windows of five template tokens are hash-join
 with those of the benchmark items.  For the documents that share enough windows with an
 item, the windows are then lined up and the slots compared: within one
 occurrence a value of the item must always stand for the same value of the
-document.  That holds for a copy and for a re-parameterised question, and fails
-for text that only has the same shape.
+document.  That holds for a copy and for a re-parameterised question.  Windows with
+values that stand for several others are no evidence; the rest of the occurrence still is.
+
+Items without any window that is evidence, because they are short or full of numbers, are
+found as a whole: all their words and values in a row.
 
 Everything runs as DataFrame expressions.
 
-Odd input: null and empty texts, and texts or items shorter than a window, match
-nothing.  Windows with fewer than three plain words are no evidence.  Repeated
+Odd input: null and empty texts match nothing, nor do items of fewer than ``PLAIN_WORDS``
+words.  Windows with fewer than three plain words are no evidence.  Repeated
 documents are reported alike, repeated items once for each item id.  Empty
 tables give an empty result.  Only the named columns are read.
 """
@@ -88,13 +91,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, run:
                .join(items, "hash").join(candidates, ["doc", "item"], "left_semi")
                .withColumn("pairs", F.arrays_zip("item_slots", "slots")))
     stretches = (aligned.groupBy("doc", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-                 .agg(F.collect_set("item_place").alias("places"), F.collect_set("hash").alias("found"),
-                      F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-                 .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))))
-    return (stretches.groupBy("doc", "item")
+                 .agg(F.collect_set(F.struct("item_place", "hash", "pairs")).alias("windows"))
+                 .withColumn("pairs", F.array_distinct(F.flatten("windows.pairs"))))
+    torn = F.filter("pairs", lambda p: F.exists("pairs", lambda q: (q["item_slots"] == p["item_slots"])
+                                                & (q["slots"] != p["slots"])))
+    stretches = (stretches.withColumn("torn", torn)
+                 .withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["pairs"], F.col("torn"))))
+                 .select("doc", "item", F.col("windows.item_place").alias("places"), F.col("windows.hash").alias("found"),
+                         F.array_distinct(F.flatten("windows.pairs")).alias("pairs")))
+    found = (stretches.groupBy("doc", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_windows"),
                  F.max(F.size("places")).alias("longest"), F.max(F.size("pairs")).alias("n_slots"))
             .join(sizes, "item")
             .where((F.col("n_windows") >= F.col("n_item") * share) | (F.col("longest") >= run))
             .select(F.col("doc").alias(key), F.col("item").alias(item), F.col("n_windows").cast("long"),
                     (F.col("n_windows") / F.col("n_item")).alias("share"), F.col("n_slots").cast("long")))
+    whole = _whole_items(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")),
+                         benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")), sizes)
+    if whole is None:
+        return found
+    return found.union(whole.select("doc", "item", F.lit(1).cast("long"), F.lit(1.0), F.col("n_slots").cast("long")))
+
+
+def _whole_items(docs: DataFrame, benchmark: DataFrame, usable: DataFrame) -> DataFrame | None:
+    """Documents that hold items without usable windows word by word; None if there are no such items."""
+    full = benchmark.join(usable, "item", "left_anti").select("item", template_tokens(F.col("text"), values=True).alias("full"))
+    items = full.where(F.size("full") >= PLAIN_WORDS).select(
+        "item", F.size("full").alias("n"), F.xxhash64("full").alias("hash"),
+        F.size(F.filter("full", lambda x: x.rlike(f"^[{_NUMBER}-{_UNIT}]"))).alias("n_slots"))
+    # A few lengths: short items, and longer ones with hardly a word between their numbers.
+    lengths = [r.n for r in items.select("n").distinct().collect()]
+    if not lengths:
+        return None
+    tokens = docs.select("doc", template_tokens(F.col("text"), values=True).alias("full"))
+
+    def windows(n: int) -> Column:
+        """Hashes of all stretches of ``n`` tokens."""
+        made = F.transform(F.sequence(F.lit(1), F.size("full") - n + 1), lambda i: F.struct(
+            F.lit(n).alias("n"), F.xxhash64(F.slice("full", i, n)).alias("hash")))
+        return F.when(F.size("full") >= n, made).otherwise(F.array().cast("array<struct<n:int,hash:bigint>>"))
+
+    found = F.array_distinct(F.flatten(F.array(*map(windows, lengths))))
+    return (tokens.select("doc", F.explode(found).alias("w")).select("doc", "w.*")
+            .join(items, ["n", "hash"]).select("doc", "item", "n_slots").distinct())

@@ -163,19 +163,17 @@ def fit_chain(chains: list[list[str]], labels: list[np.ndarray], languages: list
 
 
 def train_language_chain(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                         key: str = "doc_id", per_language: int = 600,
-                         max_languages: int = 64) -> WordChain:
+                         key: str = "doc_id", per_language: int = 600) -> WordChain:
     """Learn the field from labelled documents.
 
-    At most about ``per_language`` documents of each of the ``max_languages``
-    most frequent languages are sampled by a hash of ``key``; each gives one
+    At most about ``per_language`` documents of each language are sampled by a
+    hash of ``key``; each gives one
     chain of words from a pseudo-random place.  Pairs of chains are also spliced, so
     that switches between languages are seen.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()
                           & F.col(text).rlike(r"\p{L}"))
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count()
-             .orderBy(F.desc("count"), lang).limit(max_languages).collect()}
+    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     languages = sorted(sizes)
     if not languages:
         return WordChain([], np.zeros((1, 0), np.float32), np.zeros((0, 0)))

@@ -31,10 +31,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_checksums(read_table(spark, data_dir, "documents"))
 
 
-def token_checksums(docs: DataFrame) -> DataFrame:
-    """Token store of ``docs`` in the shared work folder, read back as one row per document."""
+def token_checksums(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Token store of ``docs`` in the shared work folder, by id or in ``order``, read back as one row per document."""
     path = run_folder(docs.sparkSession, "tokens")
-    token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                             order=order)
     found = token_store.read_tokens(docs.sparkSession, path, token_store.ids_checksum, "long")
     return found.withColumnRenamed("ids", "ids_crc32")
 

@@ -75,8 +75,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float |
                 key: str = "doc_id", seed: int = 17) -> DataFrame:
     """Rows of ``docs`` repeated or left out so that sources have their weights.
 
-    ``budget`` is the number of tokens wanted; by default the least that uses
-    every document at least once.  ``tokens`` prices a document (its words by default).
+    ``budget`` is the number of tokens wanted, of which less is given where a source would need more
+    than ``max_repeats`` passes; by default it is the least that uses every document at least once.  ``tokens`` prices a document (its words by default).
     Added columns: ``epoch`` (pass over the source, from 1), ``block`` and ``place``;
     read in that order, every pass is a permutation of its own.
     """
@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float |
     weight = F.when(F.col("tokens") > 0, F.pow(F.col("tokens").cast("double"), F.lit(exponent - 1)))
     least, norm = sizes.agg(F.min(weight), F.sum(weight * F.col("tokens"))).first()
     scale = 1.0 if least is None else 1 / least if budget is None else budget / norm
-    passes = F.coalesce(F.round(weight * scale, 9), F.lit(1.0))
+    passes = F.least(F.coalesce(F.round(weight * scale, 9), F.lit(1.0)), F.lit(float(max(1.0, max_repeats))))
     plan = sizes.select(F.col("source").alias("of"), F.floor(passes).alias("whole"),
                         ((passes - F.floor(passes)) * F.col("tokens")).alias("rest"))
 
@@ -113,15 +113,16 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float |
                        F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of")
              .join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left")
              .select("of", "whole", "cut_part", "cut_at"))
-    table = _written(table, folder, "plan")
-    at = F.col("_at")
+    # Names that no column of the documents has.
+    of, whole, cut_part, cut_at = (F.col(f"_mix_{c}") for c in table.columns)
+    table = _written(table, folder, "plan").toDF(*[f"_mix_{c}" for c in table.columns])
+    at = F.col("_mix_place")
     part = F.pmod(F.shiftright(at, 40), F.lit(KEY_BLOCKS))
-    more = F.coalesce((part < F.col("cut_part")) | ((part == F.col("cut_part")) & (at <= F.col("cut_at"))),
-                      F.lit(False))
+    more = F.coalesce((part < cut_part) | ((part == cut_part) & (at <= cut_at)), F.lit(False))
     kept = [c for c in docs.columns if c not in ("epoch", "block", "place")]
-    return (docs.select(*kept, place.alias("_at"))
-            .join(table, F.col(source).eqNullSafe(F.col("of")))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole") + more.cast("int"))))
+    return (docs.select(*kept, place.alias("_mix_place"))
+            .join(table, F.col(source).eqNullSafe(of))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), whole + more.cast("int"))))
             .where("epoch > 0")
             .select(*kept, F.col("epoch").cast("int").alias("epoch"),
                     F.pmod(F.xxhash64("epoch", part), F.lit(KEY_BLOCKS)).cast("int").alias("block"),

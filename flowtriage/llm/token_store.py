@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flowtriage.llm import simple8b
 from flowtriage.llm.batches import text_slices
@@ -79,9 +79,10 @@ class WordEncoder:
         """All ids in order, and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
         # Lower case and a space before closing signs leave fewer distinct words and
-        # the same ids.  Only combining marks can make lower-casing ahead differ.
+        # the same ids.  Only combining marks can make lower-casing ahead differ, and the
+        # capital that becomes a letter with such a mark.
         plain = pc.replace_substring_regex(pc.ascii_lower(texts), _SIGNS, r"\1 \2")
-        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, r"\pM"), texts, plain))
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, r"[\pM\x{130}]"), texts, plain))
         words = pc.list_flatten(split).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [word for word in distinct if word not in self.known]
@@ -114,11 +115,13 @@ _STORE = ("part int, before long, keys array<{key}>, lengths array<long>, words
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1,
-                 text: str = "text", key: str = "doc_id") -> None:
-    """Encode the texts of ``docs`` in order of ``key`` and write them to ``path``."""
+                 text: str = "text", key: str = "doc_id", order: list[Column] | None = None) -> None:
+    """Encode the texts of ``docs`` in order of ``key``, or of ``order``, and write them to ``path``."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    order = [F.col(key), F.xxhash64(text)] if order is None else order
+    ranks = [f"rank{i}" for i in range(len(order))]
+    narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *[x.alias(r) for x, r in zip(order, ranks)])
     kind = narrow.schema["key"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                     "escapes": pa.array([[int(x) for x in escapes]], pa.list_(pa.decimal128(20, 0)))})
                 before += len(ids)
 
-    (narrow.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))
+    (narrow.repartitionByRange(*ranks).sortWithinPartitions(*ranks)
      .mapInArrow(encode, _STORE.format(key=kind))
      .write.option("compression", "zstd").parquet(path))
 

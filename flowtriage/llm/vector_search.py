@@ -36,6 +36,11 @@ CERTAINTY = 2.1
 CHUNK = 4096
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Rows times a power of two each, so that no square overflows or vanishes; angles stay exactly the same."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
+
+
 @dataclass
 class Lists:
     """A rotation and the centres of the lists, in rotated space."""
@@ -47,9 +52,13 @@ class Lists:
         return ((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ self.rotation).astype(np.float32)
 
     def nearest(self, rotated: np.ndarray, number: int) -> np.ndarray:
-        near = rotated @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2
-        number = min(number, near.shape[1])
-        return np.argsort(-near, axis=1, kind="stable")[:, :number]
+        number, size = min(number, len(self.centres)), (self.centres ** 2).sum(axis=1) / 2
+        out = np.empty((len(rotated), number), np.int64)
+        for i in range(0, len(rotated), CHUNK):  # bounds the table of distances
+            near = rotated[i:i + CHUNK] @ self.centres.T - size
+            out[i:i + CHUNK] = (near.argmax(axis=1)[:, None] if number == 1
+                                else np.argsort(-near, axis=1, kind="stable")[:, :number])
+        return out
 
 
 def fit_lists(sample: np.ndarray, lists: int, seed: int = 3, steps: int = 12) -> Lists:
@@ -103,7 +112,10 @@ def _scan(query: np.ndarray, candidates: np.ndarray, wanted: int) -> np.ndarray:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
                     vector: str = "embedding", recall: float = 0.97, sample_rows: int = 20_000,
                     max_lists: int = 4096) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest of each query row."""
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest of each query row.
+
+    The lists are fitted on ``sample_rows`` vectors, or on 16 for each list where that is more.
+    """
     spark = vectors.sparkSession
     folder = run_folder(spark, "vectors")
 
@@ -129,9 +141,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     asking = written(rows.where("asks").select("id", "same").join(distinct.select("same", "of"), "same")
                      .select("id", "of"), "asking")
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("of")).limit(sample_rows).select("v").toPandas()["v"]
-    sample = np.stack(sample.to_numpy())
-    fitted = fit_lists(sample, max(1, min(max_lists, len(sample) // 16, int(count ** 0.5 / 2))))
+    lists = max(1, min(max_lists, int(count ** 0.5 / 2)))
+    sample = distinct.orderBy(F.xxhash64("of")).limit(max(sample_rows, 16 * lists)).select("v").toPandas()["v"]
+    sample = scaled(np.stack(sample.to_numpy()))
+    fitted = fit_lists(sample, max(1, min(lists, len(sample) // 16)))
     probes = needed_probes(fitted, sample, k, recall)
     model = spark.sparkContext.broadcast(fitted)
 
@@ -140,7 +153,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                flat = np.asarray(batch.column("v").flatten()).reshape(batch.num_rows, -1)
+                flat = scaled(np.asarray(batch.column("v").flatten()).reshape(batch.num_rows, -1))
                 turned = model.value.rotate(flat)
                 near = model.value.nearest(turned, number)
                 owner = np.repeat(np.arange(len(near)), near.shape[1])

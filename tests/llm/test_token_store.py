@@ -28,7 +28,7 @@ def test_packed_values_round_trip(size, bits):
 def test_store_gives_back_the_tokenizers_ids(spark):
     texts = ODD + [prose(s, 300) for s in range(20)] + [
         "It's Jo's (well-known) HOUSE, no. 42!!", "J̌ T̈ x y", "<|endoftext|> a<|endoftext|>",
-        "a_b ...c ?!. d'll", "İstanbul ẞ ΑΣ. ,;"]
+        "a_b ...c ?!. d'll", "İstanbul ẞ ΑΣ. ,;", "ANKARA BELEDİYESİ, 2020"]
     path = run_folder(spark, "tokens-test")
     write_tokens(documents(spark, texts).repartition(5), path, PATH)
     rows = read_tokens(spark, path).orderBy("doc_id").collect()
