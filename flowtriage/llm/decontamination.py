@@ -115,15 +115,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, run:
 
 def _whole_items(docs: DataFrame, benchmark: DataFrame, usable: DataFrame) -> DataFrame | None:
     """Documents that hold items without usable windows word by word; None if there are no such items."""
-    full = benchmark.join(usable, "item", "left_anti").select("item", template_tokens(F.col("text"), values=True).alias("full"))
+    full_text = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "").alias("full")
+    full = benchmark.join(usable, "item", "left_anti").select("item", full_text)
     items = full.where(F.size("full") >= PLAIN_WORDS).select(
         "item", F.size("full").alias("n"), F.xxhash64("full").alias("hash"),
-        F.size(F.filter("full", lambda x: x.rlike(f"^[{_NUMBER}-{_UNIT}]"))).alias("n_slots"))
+        F.size(F.filter("full", lambda x: x.rlike(r"^\d"))).alias("n_slots"))
     # A few lengths: short items, and longer ones with hardly a word between their numbers.
     lengths = [r.n for r in items.select("n").distinct().collect()]
     if not lengths:
         return None
-    tokens = docs.select("doc", template_tokens(F.col("text"), values=True).alias("full"))
+    tokens = docs.select("doc", full_text)
 
     def windows(n: int) -> Column:
         """Hashes of all stretches of ``n`` tokens."""
