@@ -140,7 +140,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.75, text: str = "text"
     keys = [F.when(F.size("longest") > j, F.xxhash64(F.col("longest")[i], F.col("longest")[j]))
             for i, j in combinations(range(MORE_WORDS), 2)]
     members = distinct.select(F.explode(F.array_compact(F.array(*keys))).alias("key"),
-                              F.struct("node", "near", "size").alias("m"))
+                              F.struct("node").alias("m"))
 
     def possible(x: Column, y: Column) -> Column:
         return ((F.bit_count(x["near"].bitwiseXOR(y["near"])) <= MAX_DISTANCE)
@@ -148,7 +148,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.75, text: str = "text"
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes, "node", "left_semi").select("first.key", "first.line", "node")
-        by_text = places.groupBy("key").agg(F.collect_list(F.struct("line", "node")).alias("wanted"))
+        # Written, so that Spark knows its size and need not shuffle all texts for a few lines.
+        places.groupBy("key").agg(F.collect_list(F.struct("line", "node")).alias("wanted")).write.parquet(
+            os.path.join(folder, "places"))
+        by_text = spark.read.parquet(os.path.join(folder, "places"))
         return (docs.join(by_text, "key").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
                 .select("w.node", F.element_at("lines", F.col("w.line").cast("int")).alias("text")))
 
@@ -161,7 +164,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.75, text: str = "text"
                        and edit_distance(a, b) <= (1 - similarity) * longest)
         return out
 
-    groups = similar_components(members, possible, texts_of, similar, folder)
+    groups = similar_components(members, possible, texts_of, similar, folder,
+                                details=distinct.select("node", "near", "size"))
     named = distinct.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("group"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"))
     kept = named.join(kept, "group").select("node", "kept")

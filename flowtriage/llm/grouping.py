@@ -25,14 +25,15 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
                        texts_of: Callable[[DataFrame], DataFrame],
                        similar: Callable[[pa.Array, pa.Array], list[bool]], folder: str,
                        enough: Callable[[Column, Column], Column] | None = None,
-                       order: str | None = None) -> DataFrame:
+                       order: str | None = None, details: DataFrame | None = None) -> DataFrame:
     """``node`` and ``component`` for every node with a similar other one.
 
     ``members`` has a ``key`` and a struct ``m`` whose first field is ``node``; repeats are
     allowed.  ``possible`` is a cheap test of two such structs, ``similar`` the exact one of two columns
     of texts, and ``texts_of`` gives ``node`` and ``text`` for a table of nodes.  ``enough`` is the least
     number of keys that similar nodes share.  If ``possible`` gets stricter along a node's keys, ``order``
-    names the field that counts them.
+    names the field that counts them.  ``details`` holds further fields of each ``node``; they join ``m`` only
+    behind keys of several nodes, so that the many other keys are shuffled without them.
     Intermediate tables are written below ``folder``.
     """
     spark = members.sparkSession
@@ -41,9 +42,15 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
         df.write.parquet(os.path.join(folder, name))
         return spark.read.parquet(os.path.join(folder, name))
 
-    # Chunks of distinct nodes behind each key; keys of a single node fall away.
     behind = Window.partitionBy("key").orderBy("m.node")
     node, after, hub = F.col("m.node"), F.col("after"), F.col("hub.node")
+    if details is not None:
+        shared = (members.withColumn("before", F.lag("m.node").over(behind))
+                  .withColumn("after", F.lead("m.node").over(behind))
+                  .where((F.col("before") != node) | (after != node)).select("key", "m.node"))
+        members = shared.join(details, "node").select("key", F.struct(*details.columns).alias("m"))
+
+    # Chunks of distinct nodes behind each key; keys of a single node fall away.
     chunks = written(
         members.withColumn("after", F.lead("m.node").over(behind)).withColumn("hub", F.first("m").over(behind))
         .withColumn("chunk", F.floor(F.row_number().over(behind) / CHUNK))
@@ -97,7 +104,13 @@ def similar_components(members: DataFrame, possible: Callable[[Column, Column],
                        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
                        .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), name)
 
-    links = linked(first, "first-links")
+    # One pair for each node settles most of a group; pairs of nodes that it has connected are not compared.
+    tries = first.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = linked(tries, "first-links")
+    root = lambda name: links.select(F.col("b").alias(name), F.col("a").alias(f"root_{name}"))
+    unsettled = (first.join(tries, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+                 .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    links = links.union(linked(unsettled, "more-links"))
     rows = (chunks.join(several, "key", "left_semi").select("key", F.explode("members").alias("m"))
             .join(connected_components(links), F.col("m.node") == F.col("node"), "left")
             .select("key", "m", F.coalesce("component", "m.node").alias("group")))

@@ -188,7 +188,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, text: str = "text", key:
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         """The text of one document for each set."""
-        holders = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+        # Written, so that Spark knows its size and need not shuffle all texts for a few.
+        holders = written(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")), "holders")
         return docs.join(holders, "key")
 
     def similar(one: pa.Array, other: pa.Array) -> list[bool]:
