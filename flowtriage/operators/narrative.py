@@ -3,17 +3,22 @@ caller-supplied text generator.
 
 Generation runs in ``mapInPandas``: one generator per partition (so a client
 connection is opened once per task, not per row), one call per threat, and a
-failure keeps the row with an ``LLM unavailable: <error>`` text.  A retried
-task may have sent some of its rows before, so it does not call the generator
-again but marks its rows as unavailable.  Callers persist the result
+failure keeps the row with an ``LLM unavailable: <error>`` text.  What is sent, and
+what comes back, is noted in the shared work folder.  So a task that runs again, for
+whatever reason, takes over the narratives it has paid for, sends only what was never
+sent, and marks the few rows whose answer was lost.  Callers persist the result
 (``narrate_threats`` writes it) before using it twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -21,8 +26,11 @@ from flowtriage.functions.alerts import is_threat
 from flowtriage.functions.text import format_decimal
 from flowtriage.operators.attributions import format_attribution_lines
 from flowtriage.operators.intel import technique_name_for_id
+from flowtriage.session import run_folder
 
 UNAVAILABLE = "LLM unavailable: "
+# Threats noted as sent at once; so many answers at most are lost with a task.
+GROUP = 16
 
 # Our prompt template; the five slots are filled per threat.
 PROMPT_TEMPLATE = (
@@ -91,30 +99,78 @@ class TemplateNarrator:
                 f"traffic pattern.")
 
 
-def once_per_run(factory: Callable[[], Generator]) -> Generator:
-    """The generator for this task, or an error when the task is a retry."""
-    task = TaskContext.get()
-    if task is not None and task.attemptNumber() > 0:
-        raise RuntimeError("task was retried")
-    return factory()
+class SentRecord:
+    """The threats of one partition that were sent in this run, with their narratives once they are there.
 
+    Every note is a small file of its own.  One that is cut off counts for nothing: its
+    threats were not sent yet, or stay noted as sent without an answer.
+    """
+
+    def __init__(self, folder: str):
+        task = TaskContext.get()
+        self.files, root = fs.FileSystem.from_uri(folder)
+        self.folder = f"{root}/{task.partitionId() if task else 0}"
+        self.files.create_dir(self.folder)
+        self.entries: dict[str, str | None] = {}
+        self.read: set[str] = set()
+
+    def _add(self, path: str, entries: dict[str, str | None]) -> None:
+        self.read.add(path)
+        self.entries.update({k: v for k, v in entries.items() if v is not None or k not in self.entries})
+
+    def refresh(self) -> None:
+        """Take in what other attempts at this partition have noted."""
+        for info in self.files.get_file_info(fs.FileSelector(self.folder)):
+            if info.path not in self.read:
+                with self.files.open_input_stream(info.path) as stream:
+                    content = stream.read()
+                try:
+                    self._add(info.path, json.loads(content))
+                except ValueError:
+                    continue
 
-def _narrate_partitions(factory: Callable[[], Generator]):
+    def note(self, entries: dict[str, str | None]) -> None:
+        path = f"{self.folder}/{uuid.uuid4().hex}.json"
+        with self.files.open_output_stream(path) as stream:
+            stream.write(json.dumps(entries).encode())
+        self._add(path, entries)
+
+
+class Narrator:
+    """Narrates the threats of one task, each at most once in a run."""
+
+    def __init__(self, factory: Callable[[], Generator], folder: str):
+        self.factory, self.generate, self.sent = factory, None, SentRecord(folder)
+
+    def _narrate(self, slots: dict) -> str:
+        try:
+            if self.generate is None:
+                self.generate = self.factory()
+            text = self.generate(slots)
+            if not text:
+                raise ValueError("empty narrative")
+            return str(text)
+        except Exception as exc:
+            return UNAVAILABLE + str(exc)
+
+    def __call__(self, ids: list, slots: list[dict]) -> list[str]:
+        keys = [hashlib.sha256(repr((i, sorted(s.items()))).encode()).hexdigest() for i, s in zip(ids, slots)]
+        for start in range(0, len(keys), GROUP):
+            self.sent.refresh()
+            fresh = {k: s for k, s in zip(keys[start:start + GROUP], slots[start:start + GROUP])
+                     if k not in self.sent.entries}
+            if fresh:
+                self.sent.note(dict.fromkeys(fresh))
+                self.sent.note({k: self._narrate(s) for k, s in fresh.items()})
+        return [self.sent.entries[k] or UNAVAILABLE + "sent before, but the answer was lost" for k in keys]
+
+
+def _narrate_partitions(factory: Callable[[], Generator], folder: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        generate = None
+        narrate = Narrator(factory, folder)
         for pdf in batches:
-            out = []
-            for slots in pdf.to_dict("records"):
-                try:
-                    if generate is None:
-                        generate = once_per_run(factory)
-                    text = generate(slots)
-                    if not text:
-                        raise ValueError("empty narrative")
-                    out.append(str(text))
-                except Exception as exc:
-                    out.append(UNAVAILABLE + str(exc))
-            yield pd.DataFrame({"id": pdf["id"].astype("int64"), "narrative": out})
+            yield pd.DataFrame({"id": pdf["id"].astype("int64"),
+                                "narrative": narrate(pdf["id"].tolist(), pdf.to_dict("records"))})
     return run
 
 
@@ -124,7 +180,8 @@ def generate_narratives(prompts: DataFrame,
 
     The result is not deterministic in general: persist it before reuse.
     """
-    return prompts.mapInPandas(_narrate_partitions(factory), "id long, narrative string")
+    folder = run_folder(prompts.sparkSession, "sent-threats")
+    return prompts.mapInPandas(_narrate_partitions(factory, folder), "id long, narrative string")
 
 
 def attribution_lines(top: Column) -> Column:
@@ -149,24 +206,15 @@ def detection_slots(prediction: Column, technique_id: Column, tactic: Column,
     }
 
 
-def _narrate_threat_rows(factory: Callable[[], Generator], slot_cols: list[str], flag: str):
+def _narrate_threat_rows(factory: Callable[[], Generator], slot_cols: list[str], flag: str, key: str, folder: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        generate = None
+        narrate = None
         for pdf in batches:
-            texts = []
-            for threat, slots in zip(pdf[flag].tolist(), pdf[slot_cols].to_dict("records")):
-                if not threat:
-                    texts.append(None)
-                    continue
-                try:
-                    if generate is None:
-                        generate = once_per_run(factory)
-                    text = generate(slots)
-                    if not text:
-                        raise ValueError("empty narrative")
-                    texts.append(str(text))
-                except Exception as exc:
-                    texts.append(UNAVAILABLE + str(exc))
+            threats = pdf[flag].to_numpy(bool)
+            texts = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
+            if threats.any():
+                narrate = narrate or Narrator(factory, folder)
+                texts[threats] = narrate(pdf.loc[threats, key].tolist(), pdf.loc[threats, slot_cols].to_dict("records"))
             out = pdf.drop(columns=slot_cols + [flag])
             out["narrative"] = texts
             yield out
@@ -174,11 +222,11 @@ def _narrate_threat_rows(factory: Callable[[], Generator], slot_cols: list[str],
 
 
 def narrate_detections(df: DataFrame, factory: Callable[[], Generator] = TemplateNarrator,
-                       min_confidence: float | None = None) -> DataFrame:
+                       min_confidence: float | None = None, key: str = "request_id") -> DataFrame:
     """Add ``narrative`` to detections: text for threats, null for benign rows.
 
     The generator is only called for threats (at or above ``min_confidence``
-    when given); every other column passes through unchanged.
+    when given); every other column passes through unchanged.  ``key`` tells threats apart.
     """
     slots = detection_slots(F.col("prediction"), F.col("technique_id"), F.col("tactic"),
                             F.col("confidence"), F.col("top_features"))
@@ -198,4 +246,6 @@ def narrate_detections(df: DataFrame, factory: Callable[[], Generator] = Templat
             return lambda s: gen({k[len("__slot_"):]: v for k, v in s.items()})
         return make
 
-    return with_slots.mapInPandas(_narrate_threat_rows(rename(factory), slot_cols, "__threat"), schema)
+    folder = run_folder(df.sparkSession, "sent-threats")
+    return with_slots.mapInPandas(
+        _narrate_threat_rows(rename(factory), slot_cols, "__threat", key, folder), schema)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,17 +24,46 @@ def test_capture_rows_are_appended_once_per_run(spark, sf001, tmp_path):
     assert len(list(tmp_path.glob("batch=*"))) == 2
 
 
-def test_retried_task_does_not_call_the_generator(monkeypatch):
-    class Retry:
-        def attemptNumber(self):
-            return 1
-
-    monkeypatch.setattr(narrative.TaskContext, "get", classmethod(lambda cls: Retry()))
+def test_a_task_that_runs_again_sends_only_what_was_never_sent(tmp_path):
+    # Made-up threats; the first attempt dies while the generator is at work on the second group.
+    threats = pd.DataFrame({"id": range(3 * narrative.GROUP), "attack_type": "Bot"})
     calls = []
-    rows = narrative._narrate_partitions(lambda: lambda slots: calls.append(slots) or "text")
-    import pandas as pd
-    out = next(rows(iter([pd.DataFrame({"id": [1, 2], "attack_type": ["DDoS", "Bot"]})])))
-    assert out.narrative.tolist() == ["LLM unavailable: task was retried"] * 2 and calls == []
+
+    def dying(slots):
+        if slots["id"] == narrative.GROUP + 1:
+            raise KeyboardInterrupt
+        calls.append(slots["id"])
+        return f"first {slots['id']}"
+
+    def attempt(generator):
+        return next(narrative._narrate_partitions(lambda: generator, str(tmp_path))(iter([threats])))
+
+    with pytest.raises(KeyboardInterrupt):
+        attempt(dying)
+    (tmp_path / "0" / "cut-off.json").write_text('{"a": ')
+    again = []
+    out = attempt(lambda slots: again.append(slots["id"]) or f"second {slots['id']}").narrative.tolist()
+    n = narrative.GROUP
+    assert calls == list(range(n + 1)) and again == list(range(2 * n, 3 * n))
+    assert out[:n] == [f"first {i}" for i in range(n)] and out[2 * n:] == [f"second {i}" for i in range(2 * n, 3 * n)]
+    assert set(out[n:2 * n]) == {"LLM unavailable: sent before, but the answer was lost"}
+    assert attempt(lambda slots: again.append(slots["id"])).narrative.tolist() == out and len(again) == n
+
+
+def test_each_threat_is_sent_once_however_often_a_plan_runs(spark, sf001, tmp_path):
+    log = tmp_path / "calls"
+    log.mkdir()
+
+    def factory():
+        import uuid
+        return lambda slots: (log / uuid.uuid4().hex).write_text(str(slots["id"])) and f"text {slots['id']}"
+
+    prompts = narrative.build_prompt(records(spark, *[(i, "2024-01-01T00:00:00+00:00", None, "Bot", 0.9)
+                                                      for i in range(40)])).repartition(2, "id")
+    told = narrative.generate_narratives(prompts, factory)
+    first = {(r.id, r.narrative) for r in told.collect()}
+    assert first == {(r.id, r.narrative) for r in told.collect()} == {(i, f"text {i}") for i in range(40)}
+    assert sorted(int(f.read_text()) for f in log.iterdir()) == list(range(40))
 
 
 def test_privacy_rules(spark):
