@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtriage.functions.text import UNICODE_SPACE_CLASS
-from flowtriage.operators import cleaning, features, intel
+from flowtriage.operators import cleaning, context, features, intel
 from flowtriage.schema import FLOW_FIELDS, FLOW_COLUMNS
 from flowtriage.sources.tables import read_table
 
@@ -96,6 +96,12 @@ def technique_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return intel.technique_source_summary(clean_rows(spark, data_dir))
 
 
+def source_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flow with what its source did in the hour before: flows, hosts and ports."""
+    return context.source_context(clean_rows(spark, data_dir)).select(
+        "flow_id", "source_ip", "timestamp", "label", *context.COUNTS)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), over tables registered by name.
 
@@ -190,3 +196,15 @@ SELECT t.technique_id, t.tactic, count(*) AS flows, count(DISTINCT c.source_ip)
 FROM ({CLEAN_FLOWS_SQL}) c JOIN ({TECHNIQUE_CATALOG_SQL}) t ON t.class = c.label
 GROUP BY t.technique_id, t.tactic
 """
+
+SOURCE_CONTEXT_FEATURES_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER () AS row_no,
+                  coalesce(try_strptime(timestamp, '%d/%m/%Y %H:%M'), try_strptime(timestamp, '%d/%m/%Y %H:%M:%S')) AS at
+           FROM ({CLEAN_FLOWS_SQL}) f),
+near AS (SELECT a.row_no, count(*) AS source_flows, count(DISTINCT b.destination_ip) AS source_hosts,
+                count(DISTINCT b.destination_port) AS source_ports
+         FROM c a JOIN c b ON b.source_ip = a.source_ip AND b.at BETWEEN a.at - INTERVAL 1 HOUR AND a.at
+         GROUP BY a.row_no)
+SELECT flow_id, source_ip, timestamp, label, source_flows, source_hosts, source_ports
+FROM c LEFT JOIN near USING (row_no)
+"""

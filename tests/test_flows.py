@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_same_rows
 
+from flowtriage.operators import context
 from flowtriage.plans import flows
 
 CASES = [
@@ -20,6 +21,7 @@ CASES = [
     ("map_technique", flows.MAP_TECHNIQUE_SQL),
     ("map_technique_fallback", flows.MAP_TECHNIQUE_FALLBACK_SQL),
     ("technique_source_summary", flows.TECHNIQUE_SOURCE_SUMMARY_SQL),
+    ("source_context_features", flows.SOURCE_CONTEXT_FEATURES_SQL),
 ]
 
 
@@ -38,3 +40,12 @@ def test_clean_with_report_matches_both_queries(spark, data_root, folder):
     clean, report = cleaning.clean_with_report(flows.flows(spark, data_dir))
     assert_same_rows(clean, flows.CLEAN_FLOWS_SQL, data_dir)
     assert_same_rows(report, flows.CLEANING_REPORT_SQL, data_dir)
+
+
+def test_source_context_at_the_edges_of_the_hour(spark):
+    times = ["3/3/2026 9:00", "3/3/2026 10:00", "03/03/2026 10:00:00", "3/3/2026 10:00:01", "4/3/2026 0:30",
+             "3/3/2026 23:30:00", "31/2/2026 9:00", "3/3/2026 24:00", "2026-03-03 09:00", "3/3/2026 9:60"]
+    rows = [("s", t, f"h{i % 2}", i) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "source_ip string, timestamp string, destination_ip string, destination_port long")
+    got = {r.timestamp: (r.source_flows, r.source_hosts, r.source_ports) for r in context.source_context(df).collect()}
+    assert got == dict(zip(times, [(1, 1, 1), (3, 2, 3), (3, 2, 3), (3, 2, 3), (2, 2, 2), (1, 1, 1)] + [(None,) * 3] * 4))
