@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtriage.functions.privacy import pseudonymize_ip as pseudonym
 from flowtriage.functions.timecols import utc_hour
-from flowtriage.operators import attributions, features, intel, narrative, shap, trees
+from flowtriage.operators import attributions, counterfactual, features, intel, narrative, shap, trees
 from flowtriage.operators import requests as req
 from flowtriage.operators.ordering import number_rows
 from flowtriage.plans.flows import CLEAN_FLOWS_SQL as _CLEAN, clean_rows
@@ -218,6 +218,12 @@ def explain_flows(spark: SparkSession, data_dir: str) -> DataFrame:
                             "shap_values")
 
 
+def counterfactual_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each threat among the valid requests, the single features that could have made it benign, and how far off."""
+    model = load_model(spark, data_dir)
+    return counterfactual.counterfactuals(model, req.align_features(valid_requests(spark, data_dir), model.feature_names))
+
+
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir)
     explained = explain_requests(model, valid_requests(spark, data_dir).drop("valid", "reason"),
