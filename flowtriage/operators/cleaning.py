@@ -119,14 +119,11 @@ def label_distribution(df: DataFrame, label_col: str = LABEL) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def clean_with_report(df: DataFrame, label_col: str = LABEL,
-                      label_map: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Clean rows and the cleaning report from a single shuffle.
+def distinct_finite_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows without missing or non-finite values, and the cleaning report, from a single shuffle.
 
     Rows are grouped by every column once (with their copy counts) and the
-    grouped table is checkpointed; the report sums over it and the clean
-    rows are its finite rows with labels normalised, exactly as
-    ``clean_flows`` gives them.
+    grouped table is checkpointed; both results read it.
     """
     from flowtriage.session import checkpoint_root
     checkpoint_root(df.sparkSession)
@@ -143,6 +140,11 @@ def clean_with_report(df: DataFrame, label_col: str = LABEL,
         "non_finite_removed",
         (F.col("__distinct") - F.col("non_finite_removed")).alias("clean_rows"),
     )
-    clean = (grouped.where(finite).select(*cols)
-             .transform(lambda d: normalize_labels(d, label_col, label_map)))
-    return clean, report
+    return grouped.where(finite).select(*cols), report
+
+
+def clean_with_report(df: DataFrame, label_col: str = LABEL,
+                      label_map: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean rows, exactly as ``clean_flows`` gives them, and the cleaning report."""
+    rows, report = distinct_finite_rows(df)
+    return normalize_labels(rows, label_col, label_map), report
