@@ -3,7 +3,7 @@
 Well-formed items are found by pattern and check (``find_patterns``).  A
 linear-chain conditional random field over word shapes adds items that are written
 in other ways, such as a phone number without its country code.  It is trained
-from a small table of labelled sentences; its best labelling is found by Viterbi's
+from a small table of made-up items and sentences; its best labelling is found by Viterbi's
 algorithm for many chains at once.  Found patterns always stay, and the field only adds
 items that touch none of them.
 
@@ -37,43 +37,53 @@ MARGIN = 8
 SIGNS = r"[0-9@]|[(\[][aA][tT][)\]]"
 Span = tuple[str, int, int]
 
-#: Made-up sentences; an item of personal data stands in brackets behind its kind.
-LABELLED = """
-please call [phone 555 010 4477] before noon
-my number is [phone 555-010-2231] and I am home after six
-phone [phone (020) 7946 0018] or write
-tel [phone 0301 555 0199] on weekdays
-you can reach her at [phone 020 7946 0735] today
-call [phone (555) 010-8890] now
-fax [phone 555.010.3345] for orders
-mobile [phone 07700 900123] only in the evening
-write to [email anna.b (at) example.org] about it
-send mail to [email t.berg [at] example.net] please
-contact [email info@localhost] for help
-the account [email lee@intranet] was closed
-card [card 4000-0012 3456 7899] was charged
-paid with card [card 5100 0000 1111 222] last week
-the server [ip 10.1.2.x] did not answer
-host [ip 192.168.0.0/16] is internal
-we met 3 times in 1998 and 2004
-about 40 people came and 12 stayed until 10.30
-chapter 7 has 250 pages and costs 12.50
-version 2.4.1 was released on 2019-05-04
-the train leaves at 18:45 from platform 9
-see section 3.2. and figure 14.
-order 20931 has 4 items of 1500 g each
-it costs 1,250,000 dollars or 3.5 percent more
-set key=ab12cd34ef56ab78 in the file
-token "9f8a7b6c5d4e3f2a1b0c" expires soon
-AKIA9X7B2C4D6E8F is not a name
-score 3-1 after 90 minutes
-1. first 2. second 3. third
-they said that the work was done and the rest would wait
-copyright 2001-2015 by the authors
-the id 8840221093317 belongs to a parcel
-""".strip().splitlines()
+# Made-up items and the sentences they stand in, for each kind and for numbers that are no personal data.
+ITEMS = {
+    "phone": """555 010 4477|555-010-2231|(020) 7946 0018|0301 555 0199|020 7946 0735|(555) 010-8890|555.010.3345|07700 900123
+        07700 900 456|(0301) 5550123|555-0142|030/5550177|1-555-010-9934|0555 01 02 03|06 55 50 10 22
+        0171 496 0444|555 018 9021|0800 555 017|0121 496 0818|555 016 7040|01632 960 001|555-012-4455|555.011.9090""",
+    "email": """anna.b (at) example.org|t.berg [at] example.net|info@localhost|lee@intranet|o.smith(at)example.com|kim [at] example [dot] org
+        jo@mailhost|sales (at) example.com|r_diaz[at]example.org|web.master (at) example (dot) net""",
+    "card": """4000-0012 3456 7899|5100 0000 1111 222|4000 1234 5678 9010|4000-1234-5678-9011|5100 1111 2222 3334|3700 000000 00003
+        4000123456789012|5100-0000-1111-2223|4000 0000 0000 1111""",
+    "ip": "10.1.2.x|192.168.0.0/16|10.0.x.x|172.16.4.*|10.20.30.0/24|192.168.7.x|10.1.*.*|172.16.0.0/12",
+    "": """3|1998|2004|40|10.30|250|12.50|2.4.1|2019-05-04|18:45|3.2|14.|20931|1500 g|1,250,000|3.5 percent|1 200 000|3-1|2001-2015
+        8840221093317|ab12cd34ef56ab78|"9f8a7b6c5d4e3f2a1b0c"|12/05/2011|04.05.2019|978-0-00-000000-2|1914-1918|60 000|2 + 2|5 x 7|1.
+        10:30 12:45|2010 2011 2012|100 200 300|12 34|v1.2.3.4b|#4471|7th|1,5|0.001|20 000 000|3 4 5|15 June 2010|A4|MP3|3 @ 5 dollars each|12 05 1970|31 12 1999
+        2019-000123|17/2004|433/1998|4471002938|20019384|2018-77341|7 11 1981|1200 x 800|50 000 000 km""",
+}
+FRAMES = {
+    "phone": """please call {} before noon|my number is {} and I am home after six|phone {} or write|tel {} on weekdays
+        you can reach her at {} today|call {} now|fax {} for orders|mobile {} only in the evening|{}|phone: {}
+        contact us at {} for more information|ring {} if you are late|text me on {} when you arrive|our office ( {} ) is open""",
+    "email": """write to {} about it|send mail to {} please|contact {} for help|the account {} was closed|e-mail: {}|{}
+        questions go to {} until Friday|mail {} and we will answer|his address is {} since May""",
+    "card": """card {} was charged|paid with card {} last week|my credit card is {} thanks|use {} for the hotel|card number: {}
+        the visa {} has expired|{}|charge {} and send the bill""",
+    "ip": """the server {} did not answer|host {} is internal|block {} at once|all of {} is ours|traffic from {} was dropped
+        address: {}|connect to {} first""",
+    "": """we met {} times|in {} and later|about {} people came and others stayed|chapter {} has many pages|version {} was released
+        the train leaves at {} from here|see section {} and the figure|order {} has items|it costs {} dollars or more|set key= {} in the file
+        the token {} expires soon|score {} after a while|copyright {} by the authors|the id {} belongs to a parcel|{}|the number of {} grew to
+        they said that {} was enough and the rest would wait|(see {} )|call it {} or so|between {} and the end|on {} at home|number {} on the list""",
+}
+
+# Words around any kind of item, so that they speak for none.
+ANYWHERE = "on {} to|at {} and|for {} the|is {} in|of {} was|with {} if|from {} today|and {} or|to {} at|a {} on"
+
+
+def labelled_sentences(every: int = 3) -> list[str]:
+    """Each frame with every third item of its kind; an item of personal data stands in brackets behind its kind."""
+    split = lambda text: [part.strip() for line in text.splitlines() for part in line.split("|")]
+    return [frame.replace("{}", f"[{kind} {item}]" if kind else item)
+            for kind in FRAMES for i, frame in enumerate(split(FRAMES[kind] + "|" + ANYWHERE))
+            for item in split(ITEMS[kind])[i % every::every]]
+
+
 LABELS = ("O", *(f"{part}-{kind}" for kind in KINDS for part in "BI"))
 
+# Signs that end a sentence or a remark rather than an item.
+CLOSING = ".,;:!?\"'"
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -117,9 +127,20 @@ def find_patterns(text: str) -> list[Span]:
     return found
 
 
+def _inner(text: str) -> tuple[int, int]:
+    """Start and end of ``text`` without closing signs and without a bracket that has no partner in it."""
+    inner = text.rstrip(CLOSING)
+    if inner.endswith(")") and inner.count(")") > inner.count("("):
+        inner = inner[:-1].rstrip(CLOSING)
+    start = inner.startswith("(") and inner.count("(") > inner.count(")")
+    return int(start), len(inner)
+
+
 def word_shape(word: str) -> list[str]:
-    """Features of a word: its shape with and without lengths, its digits and signs."""
+    """Features of a word without the signs around it: its shape with and without lengths, its digits and signs."""
     word = word[:64]
+    start, end = _inner(word)
+    word = word[start:end] or word
     shape = re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word))
     digits = shape.count("9")
     short = re.sub(r"(.)\1+", r"\1", shape)
@@ -130,17 +151,17 @@ def word_shape(word: str) -> list[str]:
 class ShapeChain:
     """The field: weights of word features here, before and behind, and of label changes."""
 
-    def __init__(self, sentences: list[str] = LABELLED, steps: int = 300, rate: float = 0.3,
-                 penalty: float = 2e-3):
+    def __init__(self, sentences: list[str] | None = None, steps: int = 150, rate: float = 0.3,
+                 penalty: float = 0.1):
         self.features: dict[str, int] = {}
         chains, labels = [], []
-        for sentence in sentences:
+        for sentence in labelled_sentences() if sentences is None else sentences:
             words, tags, kind = [], [], None
             for word in sentence.split():
                 if word[0] == "[" and word[1:] in KINDS:
                     kind, first = word[1:], True
                     continue
-                ends = kind is not None and word.endswith("]") and word != "[at]"
+                ends = kind is not None and word.count("]") > word.count("[")
                 words.append(word[:-1] if ends else word)
                 tags.append(LABELS.index(f"{'B' if first else 'I'}-{kind}") if kind else 0)
                 first = False
@@ -155,6 +176,10 @@ class ShapeChain:
         index[place] = [self._index(word) for words in chains for word in words]
         truth = np.zeros(place.shape, np.int64)
         truth[place] = [tag for tags in labels for tag in tags]
+        # Which features hold at each word itself, before it and behind it.
+        active = np.zeros((3, int(lengths.sum()), len(self.features) + 1), np.float32)
+        for k, shifted in enumerate((index, *self._neighbours(index))):
+            active[k, np.arange(active.shape[1])[:, None], shifted[place]] = 1
         self.weights = np.zeros((3, len(self.features) + 1, len(LABELS)))
         self.moves = np.zeros((len(LABELS), len(LABELS)))
         inner = place[:, 1:]
@@ -164,11 +189,7 @@ class ShapeChain:
         for _ in range(steps):
             chance, expected = forward_backward(self.scores(index), lengths, self.moves, pairs=True)
             error = np.eye(len(LABELS))[truth] - chance
-            error[~place] = 0
-            gradient = -penalty * self.weights
-            for k, shifted in enumerate((index, *self._neighbours(index))):
-                for column in range(index.shape[2]):
-                    np.add.at(gradient[k], shifted[..., column], error)
+            gradient = active.transpose(0, 2, 1) @ error[place].astype(np.float32) - penalty * self.weights
             gradient[:, 0] = 0
             seen += gradient ** 2
             self.weights += rate * gradient / np.sqrt(seen)
@@ -245,6 +266,10 @@ def add_spans(model: ShapeChain, texts: list[str], known: list[list[Span]]) -> l
             while last < len(part) and labels[last] == 2 * kind + 2:
                 last += 1
             start, end = part[k][0], part[last - 1][1]
+            left, right = _inner(texts[i][start:end])
+            start, end = start + left, start + right
+            if KINDS[kind] in ("card", "phone"):
+                end = start + max((m.end() for m in re.finditer("[0-9]", texts[i][start:end])), default=0)
             # An item belongs to the chain it starts in.
             if (before <= k < before + CHAIN_WORDS and (not out[i] or out[i][-1][2] <= start)
                     and _plausible(KINDS[kind], texts[i][start:end])

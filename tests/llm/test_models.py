@@ -1,8 +1,10 @@
 """Learned operators: languages, quality and personal data."""
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from flowtriage.llm import personal_data, quality_rules
@@ -101,6 +103,54 @@ def test_addresses_without_digit_or_at_sign(spark, chain):
     assert [r.spans for r in rows] == ["email:9:32", "email:13:36", "email:509:532"]
 
 
+# Made-up sentences that share no wording with the training table; items stand in brackets behind their kind.
+UNSEEN = """
+Leave a message under [phone 0141 496 0777], we listen to it daily.
+Plumber wanted, [phone 555 013 6021] after five.
+Reservations ([phone 555-014-7300]) are free.
+Kitchen: [phone (0131) 496 0210]!
+Ilse can be found under [phone 01632 960 144] until the holidays
+Complaints? [email ilse.m (at) example.org] reads them all.
+Old box [email ben@mailroom], emptied weekly
+Drafts should reach [email tom_w [at] example.com] soon.
+Refund went to [card 4000-1111 2222 3335] yesterday morning
+Someone copied [card 5200 1111 2222 3337], so it is blocked.
+Printers live in [ip 10.7.3.x], phones elsewhere
+Around 1,750 visitors saw 36 paintings in 2016.
+The ISBN 978-1-00-000000-5 belongs to another edition.
+Area: 2 450 300 acres (2001 survey), down 1.7 percent.
+Doors open 19:00 - 19:30, seats 14 to 28
+Born 02 11 1958, died 17 03 2009
+Act 212/1987 replaced number 14 of 1950
+Parcel 6620194837 weighs 1200 g
+Scores were 4 2 0 1 3 after 5 games
+Screens with 1366 x 768 pixels sell best.
+""".strip().splitlines()
+
+
+def test_items_in_unseen_sentences(chain):
+    right = false = items = 0
+    for sentence in UNSEEN:
+        item = re.search(r"\[(email|ip|card|phone) (.*\S)\]", sentence)
+        text = sentence[:item.start()] + item[2] + sentence[item.end():] if item else sentence
+        want = [(item[1], item.start(), item.start() + len(item[2]))] if item else []
+        found = personal_data.add_spans(chain, [text], [personal_data.find_patterns(text)])[0]
+        items += len(want)
+        right += len(set(found) & set(want))
+        false += len(set(found) - set(want))
+    assert items == 11 and right >= 9 and false <= 1, (right, false)
+
+
+def test_best_labels_equal_brute_force(chain):
+    words = "call 555 010 now".split()
+    index = np.array([[chain._index(word) for word in words]])
+    scores = chain.scores(index)[0]
+    value = lambda path: (sum(scores[t, label] for t, label in enumerate(path))
+                          + sum(chain.moves[a, b] for a, b in zip(path, path[1:])))
+    best = max(itertools.product(range(len(personal_data.LABELS)), repeat=len(words)), key=value)
+    assert tuple(chain.label([words, ["longer"] * 9])[0][:len(words)]) == best
+
+
 def test_items_are_not_cut_between_chains(chain):
     for words in range(56, 70):
         text = "word " * words + "please call 555 010 9999 before noon"
