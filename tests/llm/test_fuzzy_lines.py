@@ -8,6 +8,15 @@ def test_edit_distance():
     assert edit_distance("ab" * 200, "ba" * 200) == 2
 
 
+def test_edit_distance_stops_early():
+    lines = [edited(prose(7, 30), s, s % 15) for s in range(20)] + ["", "a", prose(8, 30)]
+    for a in lines:
+        for b in lines:
+            whole = edit_distance(a, b)
+            assert all(edit_distance(a, b, most) == (whole if whole <= most else float("inf"))
+                       for most in (whole - 1, whole, whole + 0.5, 20) if a != b and a and b)
+
+
 def test_first_occurrence_stays(spark):
     long = prose(1, 80)
     near = long + " end"
