@@ -31,6 +31,8 @@ from flowtriage.session import run_folder
 UNAVAILABLE = "LLM unavailable: "
 # Threats noted as sent at once; so many answers at most are lost with a task.
 GROUP = 16
+# Threats of one task.  It looks through its notes before each group, so their number has to stay small.
+TASK_THREATS = 5_000
 
 # Our prompt template; the five slots are filled per threat.
 PROMPT_TEMPLATE = (
@@ -181,6 +183,7 @@ def generate_narratives(prompts: DataFrame,
     The result is not deterministic in general: persist it before reuse.
     """
     folder = run_folder(prompts.sparkSession, "sent-threats")
+    prompts = prompts.repartition(1 + prompts.count() // TASK_THREATS, "id")
     return prompts.mapInPandas(_narrate_partitions(factory, folder), "id long, narrative string")
 
 

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flowtriage.operators import narrative
 from flowtriage.plans import audit
 from tests.helpers import assert_same_rows, duck
 
@@ -115,3 +116,11 @@ def test_text_jobs_match_sql(spark, data_root, folder, name):
 def test_technique_trend_matches_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(audit.technique_trend(spark, data_dir), audit.TECHNIQUE_TREND_SQL, data_dir)
+
+
+def test_tasks_have_a_bounded_number_of_threats(spark, monkeypatch):
+    monkeypatch.setattr(narrative, "TASK_THREATS", 10)
+    slots = dict.fromkeys(("attack_type", "confidence", "technique", "tactic", "features_text"), F.lit("x"))
+    told = narrative.generate_narratives(spark.range(95).coalesce(1).withColumns(slots))
+    assert told.rdd.getNumPartitions() == 10
+    assert told.where("narrative LIKE 'This flow%'").count() == 95
