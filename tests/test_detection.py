@@ -195,3 +195,10 @@ def test_batches_read_only_their_own_days(spark, sf001):
     last = store.last_id("next")
     run(parsed.where(audit_day(F.col("received_at")) == days[0]), "again")
     assert store.last_id("next") == last and store.batch("again").count() == 0
+
+
+def test_requests_are_explained_in_many_tasks(spark, sf001):
+    work = run_folder(spark, "many-tasks")
+    detection.detect_requests_batch(spark, sf001, work_dir=work)
+    files = spark.read.parquet(os.path.join(work, "results")).select(F.input_file_name()).distinct().count()
+    assert files == int(spark.conf.get("spark.sql.shuffle.partitions"))
