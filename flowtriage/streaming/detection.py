@@ -33,10 +33,16 @@ from flowtriage.sources.audit_store import AuditStore
 from flowtriage.sources.tables import read_table, table_path
 
 
+# Input of one micro-batch.  Each has a fixed cost, so many small files are taken together.
+MICRO_BATCH_BYTES = 256 << 20
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``data_dir`` (a folder of files,
-    or a single file read through a name filter on its folder)."""
+    or a single file read through a name filter on its folder).
+
+    A micro-batch takes ``MICRO_BATCH_BYTES``, or ``max_files_per_trigger`` files when given."""
     path = table_path(data_dir, name)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     is_dir = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
@@ -44,6 +50,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     if is_dir:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

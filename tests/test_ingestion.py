@@ -57,3 +57,12 @@ def test_lines_without_a_header_wait(spark):
     table = ingestion.FlowTable(spark, run_folder(spark, "ingestion-test"))
     table.add(spark.createDataFrame([("a.csv", 2, "1,2"), ("a.csv", 3, "")], "file_name string, line_no long, line string"), 0)
     assert table.read().count() == 0
+
+
+def test_small_files_are_taken_together(spark, sf001):
+    work = run_folder(spark, "ingestion-test")
+    read_table(spark, sf001, "flow_csv").repartition(5).write.parquet(os.path.join(work, "in", "flow_csv.parquet"))
+    ingestion.ingest_captures_stream(spark, os.path.join(work, "in"), os.path.join(work, "out"))
+    assert spark.read.parquet(os.path.join(work, "out", "flows", "headers")).select("epoch").distinct().count() == 1
+    epochs = os.listdir(os.path.join(work, "out", "flows", "waiting").removeprefix("file:"))
+    assert [e for e in epochs if e.startswith("epoch=")] == ["epoch=0"]
