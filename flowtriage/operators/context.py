@@ -6,7 +6,8 @@ for each row.  Here each host (or port) that a source talks to is *present*
 from its first flow until an hour after its last one, so the number present is a
 running sum of arrivals and departures.  The sum runs within one hour of a source
 and starts from the total of its earlier hours, so that even a source with a large
-share of all flows is spread over many tasks.
+share of all flows is spread over many tasks.  ``flows`` is worked out once and kept in the
+shared work folder, as the counts and the rows they join both start from it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from flowtriage.functions.timecols import flow_second
+from flowtriage.session import run_folder
 
 WINDOW_SECONDS = 3600
 COUNTS = ["source_flows", "source_hosts", "source_ports"]
@@ -42,7 +44,9 @@ def source_context(flows: DataFrame) -> DataFrame:
     that time (both included), and their different destination addresses and ports.  Rows of one time count for
     each other.  A row without a readable time gets nulls and counts for no other row.
     """
-    flows = flows.withColumn("__second", flow_second(F.col("timestamp")))
+    spark, path = flows.sparkSession, run_folder(flows.sparkSession, "source-context")
+    flows.withColumn("__second", flow_second(F.col("timestamp"))).write.parquet(path)
+    flows = spark.read.parquet(path)
     timed = flows.where(F.col("__second").isNotNull()).withColumn("second", F.col("__second"))
     total = (timed.groupBy("source_ip", "second").agg(F.count(F.lit(1)).alias("number"))
              .withColumn("until", F.col("second") + WINDOW_SECONDS + 1))

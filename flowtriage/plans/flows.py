@@ -98,8 +98,9 @@ def technique_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean flow with what its source did in the hour before: flows, hosts and ports."""
-    return context.source_context(clean_rows(spark, data_dir)).select(
-        "flow_id", "source_ip", "timestamp", "label", *context.COUNTS)
+    kept = ["flow_id", "source_ip", "timestamp", "label"]
+    rows = clean_rows(spark, data_dir).select(*kept, "destination_ip", "destination_port")
+    return context.source_context(rows).select(*kept, *context.COUNTS)
 
 
 # ---------------------------------------------------------------------------

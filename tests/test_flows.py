@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 
@@ -49,3 +50,17 @@ def test_source_context_at_the_edges_of_the_hour(spark):
     df = spark.createDataFrame(rows, "source_ip string, timestamp string, destination_ip string, destination_port long")
     got = {r.timestamp: (r.source_flows, r.source_hosts, r.source_ports) for r in context.source_context(df).collect()}
     assert got == dict(zip(times, [(1, 1, 1), (3, 2, 3), (3, 2, 3), (3, 2, 3), (2, 2, 2), (1, 1, 1)] + [(None,) * 3] * 4))
+
+
+def test_source_context_works_out_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(address):
+        seen.add(1)
+        return address
+
+    df = spark.createDataFrame([(f"s{i % 3}", "3/3/2026 9:00", "h", i) for i in range(30)],
+                               "source_ip string, timestamp string, destination_ip string, destination_port long")
+    assert context.source_context(df.withColumn("source_ip", counted("source_ip"))).count() == 30
+    assert seen.value == 30
