@@ -1,5 +1,8 @@
+import os
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from flowtriage.llm.jaccard_join import similar_groups
 from tests.llm.samples import ODD, documents, edited, prose
 
@@ -49,3 +52,23 @@ def test_near_copies_that_hold_a_common_passage(spark):
 
 def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+
+
+def test_only_texts_of_pairs_are_shuffled(spark, monkeypatch):
+    plans = {}
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[os.path.basename(path)] = self._df._jdf.queryExecution().executedPlan().toString()
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        base = [prose(s, 400) for s in range(60)]
+        check(spark, base + [edited(text, 1, 3) for text in base])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for name in ("first-links", "more-links", "other-links"):
+        assert re.search("BroadcastHashJoin .*LeftSemi", plans[name]), plans[name]
