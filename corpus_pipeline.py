@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowtriage.llm import decontamination, jaccard_join, language_id, queries, source_mixing
+from flowtriage.llm.key_filter import rows_without
 from flowtriage.session import run_folder
 from flowtriage.sources.tables import read_table
 
@@ -37,8 +38,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts without words are no copies of each other.  Rows that repeat an id stay or go together.
     """
-    copies = jaccard_join.similar_groups(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    path = os.path.join(run_folder(spark, "near-copies"), "found")
+    jaccard_join.similar_groups(docs).where("doc_id != component_id").select("doc_id").write.parquet(path)
+    return rows_without(docs, spark.read.parquet(path), "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
