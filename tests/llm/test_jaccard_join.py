@@ -1,9 +1,11 @@
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrameWriter
 
-from flowtriage.llm.jaccard_join import similar_groups
+from flowtriage.llm.jaccard_join import shingle_sets, similar_groups, sketches
 from tests.llm.samples import ODD, documents, edited, prose
 
 
@@ -72,3 +74,28 @@ def test_only_texts_of_pairs_are_shuffled(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for name in ("first-links", "more-links", "other-links"):
         assert re.search("BroadcastHashJoin .*LeftSemi", plans[name]), plans[name]
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    texts = [edited(prose(1, 300), s, 4 * s) for s in range(40)] + ODD
+    hashes, bounds = shingle_sets(pa.array(texts))
+    sets = [set(hashes[i:j].tolist()) for i, j in zip(bounds[:-1], bounds[1:])]
+    bits = np.unpackbits(sketches(hashes, bounds).view(np.uint8), axis=1)
+    apart = [[int((a != b).sum()) for a in bits] for b in bits]
+    assert all(apart[i][j] <= len(a ^ b) for i, a in enumerate(sets) for j, b in enumerate(sets))
+    assert apart[0][39] > 300
+
+
+def test_texts_of_pairs_that_differ_too_much_stay_in_place(spark, monkeypatch):
+    paths = {}
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        paths[os.path.basename(path)] = path
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    base = [prose(s, 100) for s in range(60)]
+    check(spark, base + [edited(text, 1, 7) for text in base])
+    assert spark.read.parquet(paths["first-pairs"]).count() > 30
+    assert spark.read.parquet(paths["first-links-tried"]).count() < 5

@@ -12,6 +12,9 @@ def test_rows_are_picked_and_dropped_by_key(spark, monkeypatch, mark_rows):
     wanted = spark.createDataFrame([(k, -k) for k in range(0, 900, 7)] + [(None, 1)], "key long, other long")
     picked = sorted(map(tuple, key_filter.rows_with(rows, wanted, "key").select("key", "text", "other").collect()))
     assert picked == sorted((i % 500, str(i), -(i % 500)) for i in range(1, 1000) if i % 500 % 7 == 0)
+    among = key_filter.rows_among(rows, wanted.select("key"), "key")
+    assert among.columns == ["key", "text"]
+    assert sorted(map(tuple, among.collect())) == [row[:2] for row in picked]
     left = key_filter.rows_without(rows, wanted.select("key"), "key")
     assert left.columns == ["key", "text"]
     assert sorted(r.text for r in left.collect()) == sorted(str(i) for i in range(1000) if not i or i % 500 % 7)
