@@ -1,4 +1,8 @@
-from flowtriage.llm.fuzzy_lines import edit_distance, remove_lines, repeated_lines
+import time
+
+import pyarrow as pa
+
+from flowtriage.llm.fuzzy_lines import edit_distance, remove_lines, repeated_lines, similar_lines
 from tests.llm.samples import ODD, documents, edited, prose
 
 
@@ -17,6 +21,24 @@ def test_edit_distance_stops_early():
                        for most in (whole - 1, whole, whole + 0.5, 20) if a != b and a and b)
 
 
+def test_similar_lines_are_those_within_the_edit_distance():
+    lines = [edited(prose(7, 20), s, s % 12) for s in range(24)] + [prose(7, 20)[3:] + "é😀", "", "a", "ab", "\0b", prose(8, 20)]
+    pairs = [(a, b) for b in lines for a in lines]
+    found = similar_lines(*(pa.array(x) for x in zip(*pairs)), similarity=0.75)
+    assert found == [edit_distance(a, b) <= 0.25 * max(len(a), len(b)) for a, b in pairs]
+    assert similar_lines(pa.array([], pa.string()), pa.array([], pa.string()), 0.75) == []
+
+
+def test_one_line_is_compared_with_many_at_once():
+    line, others = prose(1, 60), [prose(2 + s, 60) for s in range(300)]
+    started = time.process_time()
+    assert not any(edit_distance(line, other, 0.25 * max(len(line), len(other))) < float("inf") for other in others)
+    apart = time.process_time() - started
+    started = time.process_time()
+    assert not any(similar_lines(pa.array([line] * 300), pa.array(others), 0.75))
+    assert time.process_time() - started < apart / 2
+
+
 def test_first_occurrence_stays(spark):
     long = prose(1, 80)
     near = long + " end"
